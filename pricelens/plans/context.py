@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import horizons as hz
+from ..operators import profile as pf
 from ..operators import series as se
 from ..sources import bars as sb
 from ..sources.tables import read_table
@@ -76,3 +77,41 @@ class Tables:
     @cached_property
     def eligibility(self) -> DataFrame:
         return hz.series_eligibility(self.daily, self.log_returns, self.grid)
+
+    @cached_property
+    def quality(self) -> DataFrame:
+        return sb.bar_quality_report(self.current)
+
+    @cached_property
+    def price_summary(self) -> DataFrame:
+        return pf.price_summary(self.daily)
+
+    @cached_property
+    def return_summary(self) -> DataFrame:
+        return pf.return_summary(self.simple_returns)
+
+    @cached_property
+    def volatility_summary(self) -> DataFrame:
+        return pf.volatility_summary(self.rolling_vol)
+
+    @cached_property
+    def volume_summary(self) -> DataFrame:
+        return pf.volume_summary(self.daily)
+
+    @cached_property
+    def insights(self) -> DataFrame:
+        return pf.profile_insights(self.return_summary, self.rolling_vol)
+
+    @cached_property
+    def jarque_bera(self) -> DataFrame:
+        return pf.jarque_bera(self.simple_returns)
+
+    @cached_property
+    def shapiro_wilk(self) -> DataFrame:
+        return pf.shapiro_wilk(self.simple_returns)
+
+    @cached_property
+    def profile(self) -> DataFrame:
+        return pf.symbol_profile(self.daily, self.quality, self.price_summary, self.return_summary,
+                                 self.volatility_summary, self.volume_summary, self.jarque_bera,
+                                 self.shapiro_wilk, self.insights)
