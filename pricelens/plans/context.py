@@ -11,7 +11,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import backtest as bt
 from ..operators import horizons as hz
+from ..operators import linear as ln
 from ..operators import profile as pf
 from ..operators import series as se
 from ..sources import bars as sb
@@ -115,3 +117,64 @@ class Tables:
         return pf.symbol_profile(self.daily, self.quality, self.price_summary, self.return_summary,
                                  self.volatility_summary, self.volume_summary, self.jarque_bera,
                                  self.shapiro_wilk, self.insights)
+
+    @cached_property
+    def stages(self) -> DataFrame:
+        return bt.stages(self.eligibility, self.grid)
+
+    @cached_property
+    def blocks(self) -> DataFrame:
+        return bt.blocks(self.eligibility, self.grid)
+
+    @cached_property
+    def split(self) -> DataFrame:
+        return bt.chronological_split(self.features, self.blocks)
+
+    @cached_property
+    def drift_forecast(self) -> DataFrame:
+        return bt.drift_forecast(bt.drift_fit(self.features, self.stages))
+
+    @cached_property
+    def future_exog(self) -> DataFrame:
+        return bt.future_exog(self.features, self.stages)
+
+    @cached_property
+    def ar1_fit(self) -> DataFrame:
+        return ln.ar1_fit(self.features, self.stages)
+
+    @cached_property
+    def ar1_forecast(self) -> DataFrame:
+        return ln.ar1_forecast(self.ar1_fit, self.future_exog, self.stages)
+
+    @cached_property
+    def linear_fits(self) -> DataFrame:
+        return ln.linear_fits(self.features, self.stages, self.eligibility)
+
+    @cached_property
+    def linear_forecast(self) -> DataFrame:
+        return ln.linear_forecast(self.linear_fits, self.features, self.stages)
+
+    @cached_property
+    def starts(self) -> DataFrame:
+        return bt.start_prices(self.split, self.stages, self.series)
+
+    @cached_property
+    def model_forecasts(self) -> DataFrame:
+        """Every model's forecast log returns, all stages."""
+        return self.drift_forecast.unionByName(self.ar1_forecast).unionByName(self.linear_forecast)
+
+    @cached_property
+    def prices(self) -> DataFrame:
+        return bt.compound_prices(self.model_forecasts, self.starts)
+
+    @cached_property
+    def errors(self) -> DataFrame:
+        return bt.forecast_errors(self.prices, bt.scored_prices(self.split))
+
+    @cached_property
+    def guarded(self) -> DataFrame:
+        return bt.mape_guard(self.errors)
+
+    @cached_property
+    def best(self) -> DataFrame:
+        return bt.select_best_model(self.guarded, self.daily, self.grid)

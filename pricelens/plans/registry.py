@@ -10,9 +10,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import data_jobs, profile_jobs
+from . import backtest_jobs, data_jobs, profile_jobs
 
-MODULES = [data_jobs, profile_jobs]
+MODULES = [data_jobs, profile_jobs, backtest_jobs]
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
