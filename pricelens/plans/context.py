@@ -15,8 +15,11 @@ from ..operators import backtest as bt
 from ..operators import horizons as hz
 from ..operators import linear as ln
 from ..operators import profile as pf
+from ..operators import risk as rk
+from ..operators import volatility as vo
 from ..operators import series as se
 from ..sources import bars as sb
+from ..session import cut_lineage
 from ..sources.tables import read_table
 
 
@@ -42,7 +45,7 @@ class Tables:
 
     @cached_property
     def daily(self) -> DataFrame:
-        return sb.daily_prices(self.current)
+        return cut_lineage(sb.daily_prices(self.current))
 
     @cached_property
     def monthly(self) -> DataFrame:
@@ -62,7 +65,7 @@ class Tables:
 
     @cached_property
     def features(self) -> DataFrame:
-        return se.feature_table(self.series, self.log_returns)
+        return cut_lineage(se.feature_table(self.series, self.log_returns))
 
     @cached_property
     def design(self) -> DataFrame:
@@ -78,7 +81,7 @@ class Tables:
 
     @cached_property
     def eligibility(self) -> DataFrame:
-        return hz.series_eligibility(self.daily, self.log_returns, self.grid)
+        return cut_lineage(hz.series_eligibility(self.daily, self.log_returns, self.grid))
 
     @cached_property
     def quality(self) -> DataFrame:
@@ -140,7 +143,7 @@ class Tables:
 
     @cached_property
     def ar1_fit(self) -> DataFrame:
-        return ln.ar1_fit(self.features, self.stages)
+        return cut_lineage(ln.ar1_fit(self.features, self.stages))
 
     @cached_property
     def ar1_forecast(self) -> DataFrame:
@@ -148,7 +151,7 @@ class Tables:
 
     @cached_property
     def linear_fits(self) -> DataFrame:
-        return ln.linear_fits(self.features, self.stages, self.eligibility)
+        return cut_lineage(ln.linear_fits(self.features, self.stages, self.eligibility))
 
     @cached_property
     def linear_forecast(self) -> DataFrame:
@@ -161,7 +164,7 @@ class Tables:
     @cached_property
     def model_forecasts(self) -> DataFrame:
         """Every model's forecast log returns, all stages."""
-        return self.drift_forecast.unionByName(self.ar1_forecast).unionByName(self.linear_forecast)
+        return cut_lineage(self.drift_forecast.unionByName(self.ar1_forecast).unionByName(self.linear_forecast))
 
     @cached_property
     def prices(self) -> DataFrame:
@@ -173,8 +176,80 @@ class Tables:
 
     @cached_property
     def guarded(self) -> DataFrame:
-        return bt.mape_guard(self.errors)
+        return cut_lineage(bt.mape_guard(self.errors))
 
     @cached_property
     def best(self) -> DataFrame:
-        return bt.select_best_model(self.guarded, self.daily, self.grid)
+        return cut_lineage(bt.select_best_model(self.guarded, self.daily, self.grid))
+
+    @cached_property
+    def pct_returns(self) -> DataFrame:
+        return vo.pct_returns(self.log_returns)
+
+    @cached_property
+    def ewma(self) -> DataFrame:
+        return vo.ewma_variance(self.pct_returns)
+
+    @cached_property
+    def realized(self) -> DataFrame:
+        return vo.forward_realized_variance(self.pct_returns, vo.backtest_windows(self.grid))
+
+    @cached_property
+    def origins(self) -> DataFrame:
+        return vo.vol_backtest_origins(self.pct_returns, self.grid)
+
+    @cached_property
+    def garch(self) -> DataFrame:
+        return cut_lineage(vo.garch_fit(self.pct_returns))
+
+    @cached_property
+    def garch_backtest(self) -> DataFrame:
+        return cut_lineage(vo.garch_rolling_backtest(self.pct_returns, self.origins))
+
+    @cached_property
+    def vol_series(self) -> DataFrame:
+        return vo.vol_backtest_series(self.garch_backtest, self.realized, self.ewma)
+
+    @cached_property
+    def vol_errors(self) -> DataFrame:
+        return vo.vol_forecast_errors(self.vol_series)
+
+    @cached_property
+    def variance_path(self) -> DataFrame:
+        return vo.garch_variance_path(self.garch, self.pct_returns, self.grid)
+
+    @cached_property
+    def override(self) -> DataFrame:
+        return bt.long_horizon_override(self.best, self.grid)
+
+    @cached_property
+    def quality_by_pair(self) -> DataFrame:
+        return bt.signal_quality(self.best, self.guarded)
+
+    @cached_property
+    def runs(self) -> DataFrame:
+        return rk.default_runs(self.daily, self.grid)
+
+    def forecast_tables(self, runs: DataFrame) -> dict:
+        """Every table of the horizon forecast for a batch of runs."""
+        out = {}
+        paths = rk.variance_scenarios(runs, self.garch, self.variance_path, self.grid, first_only=True)
+        out["var_path0"] = rk.run_variance(paths, runs, self.grid)
+        out["steps_vol"] = rk.step_volatility(out["var_path0"], self.grid)
+        out["daily_vol"] = rk.daily_volatility_forecast(out["var_path0"], self.daily)
+        out["champion"] = rk.champion_forecast(runs, self.override, self.model_forecasts, self.series, self.grid)
+        out["scenarios"] = rk.price_scenarios(out["champion"], out["steps_vol"], runs)
+        out["percentiles"] = rk.scenario_percentiles(out["scenarios"])
+        out["bands"] = rk.confidence_bands(out["champion"], out["steps_vol"], out["percentiles"], self.grid)
+        out["dates"] = rk.step_dates(runs, self.daily, self.grid)
+        out["asof"] = rk.asof_volatility(out["dates"], out["daily_vol"])
+        out["forecast"] = rk.horizon_forecast(runs, out["champion"], out["bands"], out["percentiles"],
+                                              out["steps_vol"], out["dates"], out["asof"], self.daily)
+        out["anchored"] = rk.anchored_forecast(out["forecast"], self.daily)
+        out["risk"] = rk.risk_summary(out["forecast"], self.daily)
+        out["summary"] = rk.horizon_summary(out["risk"], self.quality_by_pair, self.override, self.grid)
+        return out
+
+    @cached_property
+    def forecast(self) -> dict:
+        return self.forecast_tables(self.runs)

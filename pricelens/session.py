@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -50,7 +51,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     if checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
-    return df.persist()
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    return out
 
 
 def scratch_path(root: str, prefix: str) -> str:
