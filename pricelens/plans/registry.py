@@ -10,9 +10,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import backtest_jobs, data_jobs, profile_jobs, risk_jobs, vol_jobs
+from . import backtest_jobs, data_jobs, pipeline_jobs, profile_jobs, risk_jobs, vol_jobs
 
-MODULES = [data_jobs, profile_jobs, backtest_jobs, vol_jobs, risk_jobs]
+MODULES = [data_jobs, profile_jobs, backtest_jobs, vol_jobs, risk_jobs, pipeline_jobs]
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
