@@ -219,3 +219,136 @@ def forecast_sum(params, e_last: float, h_last: float, days: int) -> float:
         total += max(v, 0.0)
         v = omega + p * v
     return total
+
+
+# ---------------------------------------------------------------------------
+# Lock-step fits of one series at many origins (prefixes), for backtests.
+
+def _unpack_batch(th: np.ndarray, scale: float):
+    """Vectorised ``unpack`` for Student-t GJR parameters, one row per fit."""
+    def sig(x):
+        return 1.0 / (1.0 + np.exp(-np.clip(x, -700, 700)))
+    mu = th[:, 0]
+    omega = scale * np.exp(np.minimum(th[:, 1], 700.0))
+    pers = sig(th[:, 2])
+    q = pers * sig(th[:, 3])
+    beta = pers - q
+    alpha = 2 * q * sig(th[:, 4])
+    gamma = 2 * (q - alpha)
+    nu = NU_MIN + (NU_MAX - NU_MIN) * sig(th[:, 5])
+    return mu, omega, alpha, gamma, beta, nu
+
+
+def _scan_rows(c: np.ndarray, beta: np.ndarray, h_prev: np.ndarray) -> np.ndarray:
+    """Row-wise h[t] = c[t] + beta h[t-1] with h[-1] = h_prev."""
+    b = c.copy()
+    b[:, 0] += beta * h_prev
+    a = np.repeat(beta[:, None], c.shape[1], axis=1)
+    d = 1
+    while d < c.shape[1]:
+        nb = b.copy()
+        nb[:, d:] += a[:, d:] * b[:, :-d]
+        na = a.copy()
+        na[:, d:] *= a[:, :-d]
+        a, b = na, nb
+        d *= 2
+    return b
+
+
+def negloglik_prefixes(th: np.ndarray, r: np.ndarray, ends: np.ndarray, scale: float) -> np.ndarray:
+    """Negative Student-t GJR log-likelihood of r[:ends[i]] at parameters th[i]."""
+    mu, omega, alpha, gamma, beta, nu = _unpack_batch(th, scale)
+    T = int(ends.max())
+    e = r[None, :T] - mu[:, None]
+    e2 = e * e
+    k = min(BACKCAST_ROWS, T)
+    w = BACKCAST_DECAY ** np.arange(k)
+    h0 = (e2[:, :k] @ w) / w.sum()
+    c = omega[:, None] + (alpha[:, None] + gamma[:, None] * (e[:, :-1] < 0)) * e2[:, :-1]
+    h = np.concatenate([h0[:, None], _scan_rows(c, beta, h0)], axis=1)
+    mask = np.arange(T)[None, :] < ends[:, None]
+    with np.errstate(all="ignore"):
+        const = np.array([math.lgamma((v + 1) / 2) - math.lgamma(v / 2) for v in nu]) \
+            - 0.5 * np.log(np.pi * (nu - 2))
+        term = -0.5 * np.log(h) - ((nu + 1) / 2)[:, None] * np.log1p(e2 / (h * (nu - 2)[:, None]))
+        ll = ends * const + np.sum(np.where(mask, term, 0.0), axis=1)
+        bad = ~np.all(np.where(mask, np.isfinite(h) & (h > 0), True), axis=1)
+    ll[bad | ~np.isfinite(ll)] = -np.inf
+    return -ll
+
+
+def fit_prefixes(r: np.ndarray, ends: np.ndarray, start, step: float = 0.1, max_iter: int = 2000,
+                 ftol: float = 1e-9, xtol: float = 1e-5):
+    """Fit Student-t GJR-GARCH to every prefix r[:ends[i]] in lock step.
+
+    Each prefix runs its own Nelder-Mead simplex, all started from ``start``
+    (a fit on data before the first prefix end, so no fit sees later data);
+    every iteration evaluates all active simplices in one vectorised
+    likelihood. Returns a list of parameter tuples (None where a fit failed).
+    """
+    r = np.asarray(r, float)
+    ends = np.asarray(ends, int)
+    K = len(ends)
+    scale = float(np.var(r[: ends.min()]))
+    x0 = pack(*start, scale, True, True)
+    dim = len(x0)
+    S = np.repeat(x0[None, None, :], dim + 1, axis=1).repeat(K, axis=0)
+    for i in range(dim):
+        S[:, i + 1, i] += step
+    Fv = negloglik_prefixes(S.reshape(-1, dim), r, np.repeat(ends, dim + 1), scale).reshape(K, dim + 1)
+    active = np.ones(K, bool)
+    for _ in range(max_iter):
+        order = np.argsort(Fv, axis=1)
+        S = np.take_along_axis(S, order[:, :, None], axis=1)
+        Fv = np.take_along_axis(Fv, order, axis=1)
+        spread = np.max(np.abs(S[:, 1:] - S[:, :1]), axis=(1, 2))
+        conv = np.isfinite(Fv[:, -1]) & (np.abs(Fv[:, -1] - Fv[:, 0]) <= ftol * (np.abs(Fv[:, 0]) + 1e-12)) \
+            & (spread <= xtol)
+        active &= ~conv
+        idx = np.flatnonzero(active)
+        if len(idx) == 0:
+            break
+        s, f = S[idx], Fv[idx]
+        cen = s[:, :-1].mean(axis=1)
+        worst = s[:, -1]
+        xr = cen + (cen - worst)
+        fr = negloglik_prefixes(xr, r, ends[idx], scale)
+        new_x, new_f = worst.copy(), f[:, -1].copy()
+        better = fr < f[:, 0]
+        if better.any():
+            b = np.flatnonzero(better)
+            xe = cen[b] + 2 * (cen[b] - worst[b])
+            fe = negloglik_prefixes(xe, r, ends[idx[b]], scale)
+            use_e = fe < fr[b]
+            new_x[b] = np.where(use_e[:, None], xe, xr[b])
+            new_f[b] = np.where(use_e, fe, fr[b])
+        mid = ~better & (fr < f[:, -2])
+        new_x[mid], new_f[mid] = xr[mid], fr[mid]
+        rest = np.flatnonzero(~better & ~mid)
+        shrink = np.zeros(len(idx), bool)
+        if len(rest):
+            outside = fr[rest] < f[rest, -1]
+            xc = np.where(outside[:, None], cen[rest] + 0.5 * (xr[rest] - cen[rest]),
+                          cen[rest] + 0.5 * (worst[rest] - cen[rest]))
+            fc = negloglik_prefixes(xc, r, ends[idx[rest]], scale)
+            ok = fc < np.minimum(fr[rest], f[rest, -1])
+            new_x[rest[ok]], new_f[rest[ok]] = xc[ok], fc[ok]
+            shrink[rest[~ok]] = True
+        s[:, -1], f[:, -1] = new_x, new_f
+        if shrink.any():
+            sh = np.flatnonzero(shrink)
+            pts = s[sh, :1] + 0.5 * (s[sh, 1:] - s[sh, :1])
+            fp = negloglik_prefixes(pts.reshape(-1, dim), r, np.repeat(ends[idx[sh]], dim), scale)
+            s[sh, 1:] = pts
+            f[sh, 1:] = fp.reshape(len(sh), dim)
+        S[idx], Fv[idx] = s, f
+    out = []
+    for k in range(K):
+        j = int(np.argmin(Fv[k]))
+        if not np.isfinite(Fv[k, j]):
+            out.append(None)
+            continue
+        mu, omega, alpha, gamma, beta, nu = _unpack_batch(S[k, j][None, :], scale)
+        out.append((float(mu[0]), float(omega[0]), float(alpha[0]), float(gamma[0]), float(beta[0]),
+                    float(nu[0]), float(Fv[k, j])))
+    return out

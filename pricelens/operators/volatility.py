@@ -24,7 +24,7 @@ from .horizons import small
 
 LAMBDA = 0.94
 DEFAULT_WINDOWS = [10, 21, 63, 126, 252]
-ORIGIN_BLOCK = 32
+ORIGIN_BLOCK = 64
 
 
 def pct_returns(lr: DataFrame) -> DataFrame:
@@ -205,26 +205,34 @@ BACKTEST_SCHEMA = "symbol string, pos int, fitted boolean, e_last double, h_last
 
 
 def _backtest_block(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Refit at each origin of one block, warm-starting from the previous origin.
-
-    Every fit sees only returns before its origin; the warm start comes from
-    the preceding (earlier) origin of the same fixed block, so results do not
-    depend on partitioning.
+    """Refit at each origin of one block, all origins in lock step.
+
+    Every fit sees only returns before its origin. The block's fits start
+    from one fit on the returns before its first origin (earlier data only)
+    and run their simplices together in one vectorised likelihood; a fit
+    that fails falls back to its own cold fit and then to Gaussian GARCH.
+    Blocks are fixed ranges of positions, so results do not depend on
+    partitioning.
     """
     sym = pdf["symbol"].iloc[0]
     series = pdf[pdf["kind"] == "r"].sort_values("pos")
     r_all = series["r"].to_numpy(float)
     pos_all = series["pos"].to_numpy(int)
     origins = np.sort(pdf.loc[pdf["kind"] == "o", "pos"].to_numpy(int))
-    rows, start = [], None
-    for t in origins:
-        r = r_all[pos_all < t]
-        label, res = gm.fit_with_fallback(r, start=start)
+    ends = np.searchsorted(pos_all, origins)
+    label, first = gm.fit_with_fallback(r_all[: ends[0]])
+    fits = [None] * len(origins)
+    if label == "GJR-GARCH(1,1)-t":
+        fits = gm.fit_prefixes(r_all, ends, first[:6])
+    rows = []
+    for t, end, res in zip(origins, ends, fits):
+        r = r_all[:end]
+        if res is None:
+            _, res = gm.fit_with_fallback(r)
         if res is None:
             rows.append((sym, int(t), False, None, None, None, None, None, None))
             continue
         mu, omega, alpha, gamma, beta, nu, _ = res
-        start = (mu, omega, alpha, gamma, beta, nu)
         e = r - mu
         h = gm.variance_path(e, omega, alpha, gamma, beta)
         rows.append((sym, int(t), True, float(e[-1]), float(h[-1]), omega, alpha, gamma, beta))
