@@ -38,11 +38,10 @@ def linear_recurrence(c: np.ndarray, beta: float, h_prev: float) -> np.ndarray:
     a = np.full(len(b), beta)
     d = 1
     while d < len(b):
-        nb = b.copy()
-        nb[d:] += a[d:] * b[:-d]
-        na = a.copy()
-        na[d:] *= a[:-d]
-        a, b = na, nb
+        # The right-hand sides are evaluated into temporaries before the
+        # in-place update, so every step reads the previous level's values.
+        b[d:] += a[d:] * b[:-d]
+        a[d:] = a[d:] * a[:-d]
         d *= 2
     return b
 
@@ -246,11 +245,8 @@ def _scan_rows(c: np.ndarray, beta: np.ndarray, h_prev: np.ndarray) -> np.ndarra
     a = np.repeat(beta[:, None], c.shape[1], axis=1)
     d = 1
     while d < c.shape[1]:
-        nb = b.copy()
-        nb[:, d:] += a[:, d:] * b[:, :-d]
-        na = a.copy()
-        na[:, d:] *= a[:, :-d]
-        a, b = na, nb
+        b[:, d:] += a[:, d:] * b[:, :-d]
+        a[:, d:] = a[:, d:] * a[:, :-d]
         d *= 2
     return b
 
@@ -352,3 +348,110 @@ def fit_prefixes(r: np.ndarray, ends: np.ndarray, start, step: float = 0.1, max_
         out.append((float(mu[0]), float(omega[0]), float(alpha[0]), float(gamma[0]), float(beta[0]),
                     float(nu[0]), float(Fv[k, j])))
     return out
+
+
+def _newton_points(theta: np.ndarray, h: float) -> np.ndarray:
+    """Centre, +-h along each axis, and the four corners of every axis pair."""
+    k = len(theta)
+    pts = [theta]
+    for i in range(k):
+        for s in (1, -1):
+            p = theta.copy()
+            p[i] += s * h
+            pts.append(p)
+    for i in range(k):
+        for j in range(i + 1, k):
+            for si, sj in ((1, 1), (1, -1), (-1, 1), (-1, -1)):
+                p = theta.copy()
+                p[i] += si * h
+                p[j] += sj * h
+                pts.append(p)
+    return np.array(pts)
+
+
+def newton_refine(r: np.ndarray, end: int, theta: np.ndarray, scale: float, h: float = 1e-4,
+                  max_iter: int = 20, tol: float = 1e-9, metric: np.ndarray | None = None):
+    """Damped Newton steps on the likelihood of r[:end] from ``theta``.
+
+    Gradient and Hessian come from central differences, all evaluated in one
+    vectorised likelihood call per iteration. With a ``metric`` (a Hessian
+    from a nearby problem) only the gradient is evaluated and the metric
+    stands in for the Hessian. Returns (theta, f, H) once the Newton
+    decrement falls below ``tol``, else None.
+    """
+    k = len(theta)
+    f0 = None
+    for _ in range(max_iter):
+        pts = _newton_points(theta, h)
+        if metric is not None:
+            pts = pts[: 2 * k + 1]
+        f = negloglik_prefixes(pts, r, np.full(len(pts), end), scale)
+        if not np.all(np.isfinite(f)):
+            return None
+        f0 = f[0]
+        fp, fm = f[1:2 * k + 1:2], f[2:2 * k + 2:2]
+        g = (fp - fm) / (2 * h)
+        if metric is not None:
+            H = metric
+        else:
+            H = np.diag((fp - 2 * f0 + fm) / (h * h))
+            idx = 2 * k + 1
+            for i in range(k):
+                for j in range(i + 1, k):
+                    fpp, fpm, fmp, fmm = f[idx:idx + 4]
+                    H[i, j] = H[j, i] = (fpp - fpm - fmp + fmm) / (4 * h * h)
+                    idx += 4
+        lam = 0.0
+        for _ in range(30):
+            try:
+                L = np.linalg.cholesky(H + lam * np.eye(k))
+                break
+            except np.linalg.LinAlgError:
+                lam = max(2 * lam, 1e-6 * max(1.0, np.abs(np.diag(H)).max()))
+        else:
+            return None
+        d = -np.linalg.solve(L.T, np.linalg.solve(L, g))
+        decrement = float(-g @ d)
+        if decrement < tol:
+            return theta, float(f0), H
+        steps = np.array([theta + d * s for s in (1.0, 0.5, 0.25, 0.125)])
+        fs = negloglik_prefixes(steps, r, np.full(len(steps), end), scale)
+        j = int(np.argmin(fs))
+        if not np.isfinite(fs[j]) or fs[j] >= f0:
+            return (theta, float(f0), H) if decrement < 1e-6 else None
+        theta = steps[j]
+    return None
+
+
+def fit_origins(r: np.ndarray, ends: np.ndarray, start):
+    """Fit Student-t GJR-GARCH to each prefix r[:ends[i]] (ends ascending).
+
+    Consecutive prefixes differ by a few returns, so each fit starts from the
+    previous (shorter, earlier-data) prefix's optimum and a few Newton steps
+    converge. Prefixes where Newton does not converge are fitted by the
+    lock-step simplex search.
+    """
+    r = np.asarray(r, float)
+    ends = np.asarray(ends, int)
+    scale = float(np.var(r[: ends.min()]))
+    theta = pack(*start, scale, True, True)
+    out, retry = [None] * len(ends), []
+    metric = None
+    for i, end in enumerate(ends):
+        res = None
+        if metric is not None:
+            res = newton_refine(r, int(end), theta, scale, metric=metric, max_iter=8)
+        if res is None:
+            res = newton_refine(r, int(end), theta, scale)
+        if res is None:
+            retry.append(i)
+            continue
+        theta, f, metric = res
+        mu, omega, alpha, gamma, beta, nu = _unpack_batch(theta[None, :], scale)
+        out[i] = (float(mu[0]), float(omega[0]), float(alpha[0]), float(gamma[0]), float(beta[0]),
+                  float(nu[0]), f)
+    if retry:
+        again = fit_prefixes(r, ends[retry], start)
+        for i, res in zip(retry, again):
+            out[i] = res
+    return out

@@ -24,7 +24,7 @@ from .horizons import small
 
 LAMBDA = 0.94
 DEFAULT_WINDOWS = [10, 21, 63, 126, 252]
-ORIGIN_BLOCK = 64
+ORIGIN_BLOCK = 128
 
 
 def pct_returns(lr: DataFrame) -> DataFrame:
@@ -205,12 +205,14 @@ BACKTEST_SCHEMA = "symbol string, pos int, fitted boolean, e_last double, h_last
 
 
 def _backtest_block(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Refit at each origin of one block, all origins in lock step.
-
-    Every fit sees only returns before its origin. The block's fits start
-    from one fit on the returns before its first origin (earlier data only)
-    and run their simplices together in one vectorised likelihood; a fit
-    that fails falls back to its own cold fit and then to Gaussian GARCH.
+    """Refit at each origin of one block.
+
+    Every fit sees only returns before its origin. The block starts from one
+    fit on the returns before its first origin; each later origin starts
+    from the previous (earlier-data) origin's optimum and converges in a few
+    vectorised Newton steps, with a lock-step simplex search for any that do
+    not. A fit that still fails falls back to its own cold fit and then to
+    Gaussian GARCH.
     Blocks are fixed ranges of positions, so results do not depend on
     partitioning.
     """
@@ -223,7 +225,7 @@ def _backtest_block(pdf: pd.DataFrame) -> pd.DataFrame:
     label, first = gm.fit_with_fallback(r_all[: ends[0]])
     fits = [None] * len(origins)
     if label == "GJR-GARCH(1,1)-t":
-        fits = gm.fit_prefixes(r_all, ends, first[:6])
+        fits = gm.fit_origins(r_all, ends, first[:6])
     rows = []
     for t, end, res in zip(origins, ends, fits):
         r = r_all[:end]

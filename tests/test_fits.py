@@ -128,3 +128,24 @@ def test_garch_forecast_sum_closed_form():
         ref += v
         v = 0.1 + p * v
     assert abs(total - ref) < 1e-12
+
+
+def test_origin_refits_match_cold_fits():
+    rng = np.random.default_rng(6)
+    n, om, al, ga, be, nu = 900, 0.05, 0.05, 0.08, 0.88, 6.0
+    e, h = np.zeros(n), np.zeros(n)
+    h[0] = om / (1 - al - be - ga / 2)
+    for t in range(n):
+        if t:
+            h[t] = om + (al + ga * (e[t - 1] < 0)) * e[t - 1] ** 2 + be * h[t - 1]
+        e[t] = math.sqrt(h[t]) * rng.standard_t(nu) / math.sqrt(nu / (nu - 2))
+    r = 0.1 + e
+    ends = np.arange(700, 716)
+    _, start = gm.fit_with_fallback(r[:699])
+    warm = gm.fit_origins(r, ends, start[:6])
+    lock = gm.fit_prefixes(r, ends[[0, -1]], start[:6])
+    for i in (0, len(ends) - 1):
+        _, cold = gm.fit_with_fallback(r[: ends[i]])
+        assert abs(warm[i][-1] - cold[-1]) < 1e-5
+        assert np.allclose(warm[i][:6], cold[:6], rtol=1e-3, atol=1e-4)
+    assert abs(lock[0][-1] - warm[0][-1]) < 1e-5 and abs(lock[1][-1] - warm[-1][-1]) < 1e-5
