@@ -1,6 +1,5 @@
 """Numeric column expressions: finiteness, IEEE division, guarded statistics,
-normal quantiles and keyed random draws. All stay inside the JVM except
-``norm_sf``, a vectorised pandas function over one row per group.
+normal quantiles and keyed random draws, all inside the JVM.
 """
 
 from __future__ import annotations
@@ -8,10 +7,8 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 INF = float("inf")
 NAN = float("nan")
@@ -108,32 +105,19 @@ def norm_ppf_np(p: np.ndarray) -> np.ndarray:
     return out
 
 
-_erfc = np.frompyfunc(math.erfc, 1, 1)
-
-
-@F.pandas_udf(T.DoubleType())
-def norm_sf(z: pd.Series) -> pd.Series:
-    """Upper-tail probability of the standard normal, 0.5 erfc(z / sqrt 2)."""
-    vals = z.to_numpy(dtype=float, na_value=np.nan)
-    out = np.full(vals.shape, np.nan)
-    ok = ~np.isnan(vals)
-    out[ok] = 0.5 * _erfc(vals[ok] / math.sqrt(2.0)).astype(float)
-    return pd.Series(out)
-
-
 def keyed_uniform(*parts: Column) -> Column:
     """A uniform draw in (0, 1) from a hash of the row key.
 
-    Thirteen hex digits of md5 give a 52-bit integer k; the draw is
-    (k + 0.5) / 2^52. It depends only on the key, never on partitioning.
+    xxhash64 of the key columns gives 64 bits; the top 53 form an integer k
+    and the draw is (k + 0.5) / 2^53. It depends only on the key, never on
+    partitioning or task retries, and needs no string building.
     """
-    key = F.concat_ws("|", *[p.cast("string") for p in parts])
-    k = F.conv(F.substring(F.md5(key), 1, 13), 16, 10).cast("double")
-    return (k + F.lit(0.5)) / F.lit(float(2 ** 52))
+    k = F.shiftrightunsigned(F.xxhash64(*parts), 11).cast("double")
+    return (k + F.lit(0.5)) / F.lit(float(2 ** 53))
 
 
 def keyed_normal(*parts: Column) -> Column:
     """A standard normal draw from two keyed uniforms (Box-Muller)."""
-    u1 = keyed_uniform(*parts, F.lit("u1"))
-    u2 = keyed_uniform(*parts, F.lit("u2"))
+    u1 = keyed_uniform(*parts, F.lit(1))
+    u2 = keyed_uniform(*parts, F.lit(2))
     return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)

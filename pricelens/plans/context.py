@@ -235,11 +235,12 @@ class Tables:
         out = {}
         paths = rk.variance_scenarios(runs, self.garch, self.variance_path, self.grid, first_only=True)
         out["var_path0"] = rk.run_variance(paths, runs, self.grid)
-        out["steps_vol"] = rk.step_volatility(out["var_path0"], self.grid)
+        out["steps_vol"] = cut_lineage(rk.step_volatility(out["var_path0"], self.grid))
         out["daily_vol"] = rk.daily_volatility_forecast(out["var_path0"], self.daily)
-        out["champion"] = rk.champion_forecast(runs, self.override, self.model_forecasts, self.series, self.grid)
+        out["champion"] = cut_lineage(
+            rk.champion_forecast(runs, self.override, self.model_forecasts, self.series, self.grid))
         out["scenarios"] = rk.price_scenarios(out["champion"], out["steps_vol"], runs)
-        out["percentiles"] = rk.scenario_percentiles(out["scenarios"])
+        out["percentiles"] = cut_lineage(rk.scenario_percentiles(out["scenarios"]))
         out["bands"] = rk.confidence_bands(out["champion"], out["steps_vol"], out["percentiles"], self.grid)
         out["dates"] = rk.step_dates(runs, self.daily, self.grid)
         out["asof"] = rk.asof_volatility(out["dates"], out["daily_vol"])
