@@ -154,31 +154,55 @@ def volume_zscore(series: DataFrame) -> DataFrame:
     return base.select("symbol", "mode", "date", F.when(F.col("_nv") > 0, z).alias("volume_norm"))
 
 
-def feature_table(series: DataFrame, lr: DataFrame) -> DataFrame:
+def feature_table(series: DataFrame, lr: DataFrame | None = None) -> DataFrame:
     """Model input per (symbol, mode, return date): price, return, four features.
 
     Features are computed on the price series before its first row is
     dropped; hist_vol is the 21-row volatility of the same series' returns.
     A feature absent for a whole series stays NULL, any other gap becomes 0.
+
+    One exchange on (symbol, mode) feeds every window here: momentum, the
+    volume z-score, the log return, its position and the rolling volatility
+    are successive window passes over the same partitioning, with no joins.
+    ``lr`` is accepted for symmetry with the other jobs; the returns are
+    derived here exactly as :func:`log_returns` derives them.
     """
-    keys = ["symbol", "mode", "date"]
-    mom = momentum_features(series)
-    vz = volume_zscore(series)
-    n_prices = series.groupBy("symbol", "mode").agg(F.count(F.lit(1)).alias("_np"))
-    w = _w("symbol", "mode").orderBy("pos")
-    hv = _rolling_vol(F.col("log_return"), 21, w)
-    base = (lr.join(n_prices, ["symbol", "mode"])
-            .select(*keys, "pos", "log_return",
-                    F.when(F.col("_np") > 20, F.coalesce(hv, F.lit(0.0))).alias("hist_vol")))
-    out = (base.join(series.select(*keys, "price"), keys)
-           .join(mom, keys, "left").join(vz, keys, "left"))
+    keys = ["symbol", "mode"]
+    w = _w(*keys).orderBy("date")
+    whole = _w(*keys)
+    prev = F.lag("price").over(w)
+    r = F.when(prev.isNotNull(), ieee_div(F.col("price"), prev) - F.lit(1.0))
+    vfill = F.coalesce(F.last(F.col("volume").cast("double"), ignorenulls=True)
+                      .over(w.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0.0))
+    ok = (F.col("price") > 0) & (F.col("price") < F.lit(float("inf"))) & (prev > 0) & (prev < F.lit(float("inf")))
+    b = series.select(*keys, "date", "price", r.alias("r"), vfill.alias("v"),
+                      F.when(ok, F.log(F.col("price")) - F.log(prev)).alias("log_return"),
+                      F.count(F.lit(1)).over(whole).alias("_np"),
+                      F.count("volume").over(whole).alias("_nv"))
+    bad = (F.col("r").isNotNull() & ~is_finite(F.col("r"))).cast("int")
+    fin = F.when(is_finite(F.col("r")), F.col("r"))
+    f5, f10 = w.rowsBetween(-4, 0), w.rowsBetween(-9, 0)
+    m5 = F.when(F.sum(bad).over(f5) > 0, F.lit(0.0)).otherwise(
+        F.sum(F.coalesce(fin, F.lit(0.0))).over(f5) / F.count(F.lit(1)).over(f5))
+    m10 = F.when(F.sum(bad).over(f10) > 0, F.lit(0.0)).otherwise(
+        F.coalesce(F.avg(fin).over(f10), F.lit(0.0)))
+    sd = F.stddev_samp("v").over(whole)
+    z = F.when(sd > 0, (F.col("v") - F.avg("v").over(whole)) / sd).otherwise(F.lit(0.0))
+    b = b.select(*keys, "date", "price", "log_return", "_np",
+                 F.when(F.col("_np") > 5, m5).alias("momentum_5"),
+                 F.when(F.col("_np") > 10, m10).alias("momentum_10"),
+                 F.when(F.col("_nv") > 0, z).alias("volume_norm"))
+    b = b.filter(F.col("log_return").isNotNull())
+    b = b.withColumn("pos", (F.row_number().over(w) - 1).cast("int"))
+    hv = _rolling_vol(F.col("log_return"), 21, _w(*keys).orderBy("pos"))
+    b = b.withColumn("hist_vol", F.when(F.col("_np") > 20, F.coalesce(hv, F.lit(0.0))))
 
     def fill(c):
         # NULL for the whole series stays NULL; other gaps become 0.
-        any_val = F.count(F.col(c)).over(_w("symbol", "mode")) > 0
+        any_val = F.count(F.col(c)).over(whole) > 0
         return F.when(any_val, F.coalesce(F.when(is_finite(F.col(c)), F.col(c)), F.lit(0.0))).alias(c)
 
-    return out.select(*keys, "pos", "price", "log_return", *[fill(c) for c in FEATURES])
+    return b.select(*keys, "date", "pos", "price", "log_return", *[fill(c) for c in FEATURES])
 
 
 def lag_design(features: DataFrame, lags: int = 5) -> DataFrame:
