@@ -6,7 +6,8 @@ stage): stage 'validation' trains on the train block, 'test' on train plus
 validation, 'final' on all returns. Forecast log returns are compounded from
 the block's start price and scored on prices.
 
-Start and scored prices are one row early, as the original tool does: with
+Start and scored prices are deliberately one row early, the established
+convention of these reports: with
 prices P[0..N] (P[j+1] on return j's date) validation starts from P[T-1] and
 the return at position j is scored against P[j], so P[N] is never scored.
 

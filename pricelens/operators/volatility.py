@@ -277,8 +277,8 @@ def garch_rolling_backtest(pr: DataFrame, origins: DataFrame) -> DataFrame:
 def vol_backtest_series(bt: DataFrame, realized: DataFrame, ewma: DataFrame, min_points: int = 5) -> DataFrame:
     """Realised, GARCH and EWMA volatility per origin, annualised in percent.
 
-    EWMA is taken at the previous position (lagged twice, as the original
-    tool does). Pairs with fewer than ``min_points`` complete origins drop out.
+    EWMA is taken at the previous position, so the baseline is lagged twice
+    by design. Pairs with fewer than ``min_points`` complete origins drop out.
     """
     w = Window.partitionBy("symbol").orderBy("pos")
     ew = ewma.select("symbol", "date", "pos", F.lag("ewma_var").over(w).alias("prev_ewma"))
