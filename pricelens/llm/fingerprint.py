@@ -24,6 +24,7 @@ from .text import mix
 
 HASHES = 128
 _BASE = 0xD6E8FEB86659FD93
+_CODES = np.arange(1, 257, dtype=np.uint64)
 
 
 def phrase_ends(text: bytes, known: list[int] = []) -> list[int]:
@@ -71,7 +72,7 @@ def signature(text: bytes, ends: list[int], hashes: int = HASHES) -> np.ndarray:
         return np.zeros(0, np.uint32)
     up, down = _powers(len(text) + 1)
     total = np.zeros(len(text) + 1, np.uint64)
-    np.cumsum((np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)) * up[:len(text)], out=total[1:])
+    np.cumsum(_CODES[np.frombuffer(text, np.uint8)] * up[:len(text)], out=total[1:])
     stops = np.array(ends)
     starts = np.concatenate([[0], stops[:-1]])
     values = (mix((total[stops] - total[starts]) * down[starts]) >> np.uint64(32)).astype(np.uint32)
@@ -82,8 +83,10 @@ def likeness(a: np.ndarray, b: np.ndarray, hashes: int = HASHES) -> float:
     """Estimated Jaccard similarity of two phrase sets, 0 to 1; two empty texts are alike."""
     if not len(a) or not len(b):
         return float(len(a) == len(b))
-    union = np.union1d(a, b)[:hashes]
-    return len(np.intersect1d(np.intersect1d(a, b), union)) / len(union)
+    both = np.sort(np.concatenate([a, b]))
+    common = both[1:] == both[:-1]
+    place = np.arange(1, len(both)) - np.cumsum(common)  # of a value among the union's
+    return int((common & (place < hashes)).sum()) / min(hashes, len(both) - int(common.sum()))
 
 
 def encoded(values: np.ndarray) -> str:
