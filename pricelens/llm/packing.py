@@ -121,7 +121,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, windows: tuple[int, ...] =
 
         row = 0
         for batch in batches:
-            for part in slices(batch, "text", 4 << 20):
+            for part in slices(batch, "text"):
                 ids, rows = encoder.encode(part.column(1))
                 ids = ids.astype("<u4")
                 for k, doc in enumerate(part.column(0).to_pylist()):

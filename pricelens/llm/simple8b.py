@@ -50,7 +50,7 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             reach += step
         selector[widest <= bits] = code
 
-    size = _COUNTS[selector]
+    size = _COUNTS.astype(np.uint8)[selector]
     begins = np.zeros(table.shape, bool)
     block, at = np.arange(blocks), np.zeros(blocks, np.int64)
     lengths = np.minimum(BLOCK, len(values) - block * BLOCK)

@@ -41,7 +41,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, file, position = TextEncoder.shared(vocabulary, end_id), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for part in slices(batch, "text", 4 << 20):
+            for part in slices(batch, "text"):
                 ids, rows = encoder.encode(part.column(1))
                 words, blocks, escapes = simple8b.encode(ids)
                 yield pa.RecordBatch.from_pydict({

@@ -9,6 +9,7 @@ gathered with array operations.
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from .text import column_bytes
 
 #: Pieces kept between batches; beyond it the store starts afresh.
-KEPT_PIECES = 600_000
+KEPT_PIECES = 1_200_000
 END_ID = 2
 
 
@@ -79,16 +80,20 @@ class TextEncoder:
     def _slots(self, pieces: list[str]) -> np.ndarray:
         if len(self.slots) + len(pieces) > KEPT_PIECES:
             self._forget()
-        new = [p for p in pieces if p not in self.slots]
+        slots = list(map(self.slots.get, pieces))
+        new = [i for i, slot in enumerate(slots) if slot is None]
         if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            texts = [pieces[i] for i in new]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             first = len(self.slots)
-            self.slots.update(zip(new, range(first, first + len(new))))
-            flat = np.fromiter((i for ids in found for i in ids), np.uint32)
+            self.slots.update(zip(texts, range(first, first + len(new))))
+            flat = np.fromiter(chain.from_iterable(found), np.uint32)
             ends = np.cumsum([len(ids) for ids in found]) + (self.ends[first - 1] if first else 0)
             self.ends = _put(self.ends, first, ends)
             self.ids = _put(self.ids, ends[-1] - len(flat), flat)
-        return np.fromiter(map(self.slots.__getitem__, pieces), np.int64, len(pieces))
+            for slot, i in enumerate(new, first):
+                slots[i] = slot
+        return np.array(slots, np.int64)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the column, each text closed by ``end_id``, and each text's offsets."""
