@@ -4,10 +4,10 @@ Two sets can only link when their sizes are close and few elements differ.
 
 * Light sets, small by cost, enumerate their subsets of every size that an
   overlap with a partner may have. Linked sets share one.
-* Heavy sets go through inverted lists. The hash space is cut into one part
-  more than elements may differ, so linked sets agree on a whole part; a list
+* Heavy sets go through inverted lists. The hash space is cut into more parts
+  than elements may differ, so linked sets agree on a whole part; a list
   holds the sets with the same content of one part. A frequent shingle alone
-  puts no documents into one list.
+  hardly ever puts documents into one list.
 
 Equal sets are one set from the start. Lists are then read as sorted streams:
 each member is paired with its list's first one, the pairs are verified on
@@ -33,7 +33,7 @@ from .text import WHITE, mix, shingle_hashes, slices, word_hashes
 
 #: What an inverted-list entry costs in subset enumerations: its sets must be fetched and verified.
 LIST_COST = 4
-#: Longs of a set's parity sketch.
+#: Longs of the shortest parity sketch.
 SKETCH = 8
 
 
@@ -58,16 +58,17 @@ class SizeBands:
         return sum(comb(size, o) for o in self.overlaps(size))
 
     def parts(self, largest: int) -> int:
-        return self.differing(largest) + 1
+        """Parts for sets whose smaller one has up to ``largest`` elements: enough that, some being empty, more are filled than can differ."""
+        return self.differing(largest) * 21 // 20 + 3
 
     @cache
-    def bands(self, size: int) -> tuple[tuple[int, int], ...]:
-        """(band, parts) of the heavy bands that hold the smaller size of a possible pair."""
+    def bands(self, size: int) -> tuple[tuple[int, int, int], ...]:
+        """(band, parts, most elements that differ) of the heavy bands that hold the smaller size of a possible pair."""
         low, found, edge, band = max(-(-size * self.percent // 100), self.light + 1), [], self.light + 1, 0
         while edge <= size:
             after = edge + max(1, edge // 2)
             if after > low:
-                found.append((band, self.parts(after - 1)))
+                found.append((band, self.parts(after - 1), self.differing(after - 1)))
             edge, band = after, band + 1
         return tuple(found)
 
@@ -85,21 +86,34 @@ def set_keys(elements: np.ndarray, bands: SizeBands) -> np.ndarray:
     for overlap in bands.overlaps(size):
         if overlap <= bands.light and overlap > 0:
             keys.append(total - spread[_left_out(size, size - overlap)].sum(axis=1, dtype=np.uint64) + np.uint64(overlap))
-    for band, parts in bands.bands(size):
+    for band, parts, differing in bands.bands(size):
         edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
         cuts = np.concatenate([[0], np.searchsorted(elements, edges), [size]])
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(spread, dtype=np.uint64)])
         tag = np.arange(parts, dtype=np.uint64) + np.uint64((band + 1) << 40)
-        keys.append((sums[cuts[1:]] - sums[cuts[:-1]]) ^ mix(tag))
+        part_keys, filled = (sums[cuts[1:]] - sums[cuts[:-1]]) ^ mix(tag), cuts[1:] > cuts[:-1]
+        # With more filled parts than can differ, a linked set agrees on a filled one.
+        keys.append(part_keys[filled] if filled.sum() > differing else part_keys)
     return mix(np.concatenate(keys)) if keys else np.zeros(0, np.uint64)
 
 
+def parity_sketch(elements: np.ndarray, longs: int = 0) -> np.ndarray:
+    """A bit per hash bucket: whether it holds an odd number of elements.
+
+    There are at least as many buckets as elements, or ``longs`` times 64.
+    The halves of a sketch, combined by XOR, are the sketch of half the length.
+    """
+    buckets = 64 * longs or max(64 * SKETCH, 1 << max(0, len(elements) - 1).bit_length())
+    odd = np.bincount((elements & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
 def shingle_sets(docs: DataFrame, words: int, bands: SizeBands | None, separators: bytes = WHITE) -> DataFrame:
-    """(doc_id, size, low, high, sketch, keys) of every document's shingle set, or (doc_id, elements) without bands.
+    """(doc_id, size, low, high, quick, sketch, keys) of every document's shingle set, or (doc_id, elements) without bands.
 
-    low and high are a 128-bit hash of the set.
+    low and high are a 128-bit hash of the set; quick is its shortest sketch.
     """
-    schema = ("doc_id long, size long, low long, high long, sketch array<long>, keys array<long>" if bands else "doc_id long, elements array<long>")
+    schema = ("doc_id long, size long, low long, high long, quick array<long>, sketch array<long>, keys array<long>" if bands else "doc_id long, elements array<long>")
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,9 +125,8 @@ def shingle_sets(docs: DataFrame, words: int, bands: SizeBands | None, separator
                 else:
                     low = np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64)
                     high = np.array([mix(s ^ np.uint64(0xA0761D6478BD642F)).sum(dtype=np.uint64) for s in sets], np.uint64)
-                    bits = [np.packbits((np.bincount((s & np.uint64(64 * SKETCH - 1)).astype(np.int64), minlength=64 * SKETCH) & 1).astype(np.uint8)).view(np.uint64) for s in sets]
                     columns = [pa.array([len(s) for s in sets], pa.int64()), pa.array(low.view(np.int64)), pa.array(high.view(np.int64)),
-                               _lists(bits), _lists([set_keys(s, bands) for s in sets])]
+                               _lists([parity_sketch(s, SKETCH) for s in sets]), _lists([parity_sketch(s) for s in sets]), _lists([set_keys(s, bands) for s in sets])]
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns], [f.split()[0] for f in schema.split(", ")])
 
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(make, schema)
@@ -156,22 +169,26 @@ def shared_lists(entries: DataFrame) -> DataFrame:
     return entries.repartition(parts, "key").sortWithinPartitions("key", "id").mapInArrow(runs, "key long, id long, leader long")
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the similarity."""
-    left, right = (sets.select(F.col("doc_id").alias(n), F.col("elements").alias(f"{n}_set")) for n in "ab")
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    union = F.size("a_set") + F.size("b_set") - common
-    return pairs.join(left, "a").join(right, "b").where(100 * common >= percent * union).select("a", "b")
-
-
 def _may_link(percent: int) -> Column:
-    """What holds for every linked pair of list entries x and y: close sizes, few elements that differ.
+    """What holds for every linked pair of rows x and y of the sets: close sizes, few elements that differ.
 
     Bits that differ between two parity sketches are elements that differ.
     """
     smaller, larger = F.least("x.size", "y.size"), F.greatest("x.size", "y.size")
-    apart = sum(F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH))
-    return (100 * smaller >= percent * larger) & (percent * apart <= (100 - percent) * smaller)
+    quick = sum(F.bit_count(F.col("x.quick")[i].bitwiseXOR(F.col("y.quick")[i])) for i in range(SKETCH))
+    # Linked sets' sketches are equally long, or one is twice as long and is folded.
+    apart = F.expr("""aggregate(sequence(0, least(size(x.sketch), size(y.sketch)) - 1), 0L, (n, i) -> n + bit_count(x.sketch[i] ^ y.sketch[i]
+        ^ coalesce(get(x.sketch, i + size(y.sketch)), 0L) ^ coalesce(get(y.sketch, i + size(x.sketch)), 0L)))""")
+    close = 100 * smaller >= percent * larger
+    return F.when(close & (percent * quick <= (100 - percent) * smaller), percent * apart <= (100 - percent) * smaller).otherwise(False)
+
+
+def _links(pairs: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets reach the similarity."""
+    left, right = (elements.select(F.col("doc_id").alias(n), F.col("elements").alias(f"{n}_set")) for n in "ab")
+    common = F.size(F.array_intersect("a_set", "b_set"))
+    union = F.size("a_set") + F.size("b_set") - common
+    return pairs.join(left, "a").join(right, "b").where(100 * common >= percent * union).select("a", "b")
 
 
 def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90, separators: bytes = WHITE) -> DataFrame:
@@ -195,17 +212,21 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90, separ
     entries = usable.join(others.select("doc_id").distinct(), "doc_id", "left_anti").select(F.explode("keys").alias("key"), F.col("doc_id").alias("id"))
     lists = stored(shared_lists(entries), "lists")
 
+    sketches = sets.select(F.col("doc_id").alias("id"), "size", "quick", "sketch")
+    pairs = lists.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
+    likely = stored(pairs.join(sketches.alias("x"), F.col("a") == F.col("x.id")).join(sketches.alias("y"), F.col("b") == F.col("y.id"))
+                    .where(_may_link(percent)).select("a", "b"), "pairs")
+
     members = lists.select(F.col("id").alias("doc_id")).distinct()
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(members, "doc_id", "left_semi")
     elements = stored(shingle_sets(texts, words, None, separators), "elements")
 
-    pairs = lists.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    links = stored(_links(pairs, elements, percent), "links")
+    links = stored(_links(likely, elements, percent), "links")
     groups = stored(connected_components(links), "groups")
 
     placed = (lists.select("key", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("group", F.coalesce("component", "id")))
     split = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
-    apart = stored(placed.join(split, "key").select("key", "id", "group").join(sets.select(F.col("doc_id").alias("id"), "size", "sketch"), "id"), "apart")
+    apart = stored(placed.join(split, "key").select("key", "id", "group").join(sketches, "id"), "apart")
     crossing = (apart.alias("x").join(apart.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.group") < F.col("y.group")) & _may_link(percent))
                 .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
     links = links.union(_links(crossing, elements, percent)).union(others.select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
