@@ -6,8 +6,10 @@ Two sets can only link when their sizes are close and few elements differ.
   overlap with a partner may have. Linked sets share one.
 * Heavy sets go through inverted lists. The hash space is cut into more parts
   than elements may differ, so linked sets agree on a whole part; a list
-  holds the sets with the same content of one part. A frequent shingle alone
-  hardly ever puts documents into one list.
+  holds the sets with the same content of one part. Leaving out the most
+  frequent shingles makes no two sets differ more, so parts are formed without
+  them and a passage that many documents share puts none into one list; a
+  set of little else gets lists of whole parts as well.
 
 Equal sets are one set from the start. Lists are then read as sorted streams:
 each member is paired with its list's first one, the pairs are verified on
@@ -33,6 +35,10 @@ from .text import WHITE, mix, shingle_hashes, slices, word_hashes
 
 #: What an inverted-list entry costs in subset enumerations: its sets must be fetched and verified.
 LIST_COST = 4
+#: Frequent shingles that parts are formed without, at most; any choice of them gives the same links.
+FREQUENT = 1_000_000
+#: Occurrences in one slice of text that make a shingle a candidate for them.
+OFTEN = 3
 #: Longs of the shortest parity sketch.
 SKETCH = 8
 
@@ -78,8 +84,37 @@ def _left_out(size: int, count: int) -> np.ndarray:
     return np.array(list(combinations(range(size), count)), np.int64).reshape(comb(size, count), count)
 
 
-def set_keys(elements: np.ndarray, bands: SizeBands) -> np.ndarray:
-    """Keys of a set given as ascending distinct hashes."""
+class HashSet:
+    """Membership of 64-bit hashes in a fixed set."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes = np.append(np.sort(hashes), np.uint64(0))
+        self.maybe = np.zeros(1 << 22, bool)
+        self.maybe[hashes >> np.uint64(42)] = True
+
+    def holds(self, values: np.ndarray) -> np.ndarray:
+        found = self.maybe[values >> np.uint64(42)]
+        likely = values[found]
+        found[found] = self.hashes[np.searchsorted(self.hashes[:-1], likely)] == likely
+        return found
+
+
+def frequent_shingles(docs: DataFrame, words: int, separators: bytes = WHITE) -> np.ndarray:
+    """The hashes of up to FREQUENT shingles that occur most often in ``docs``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                found, times = np.unique(shingle_hashes(*word_hashes(part.column(0), separators), words)[0], return_counts=True)
+                often = times >= OFTEN
+                yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(times[often])], ["shingle", "times"])
+
+    counted = docs.where("text is not null").select("text").mapInArrow(count, "shingle long, times long").groupBy("shingle").agg(F.sum("times").alias("times"))
+    rows = counted.orderBy(F.desc("times"), "shingle").limit(FREQUENT).select("shingle").toArrow()
+    return rows.column(0).to_numpy().view(np.uint64)
+
+
+def set_keys(elements: np.ndarray, bands: SizeBands, rare: np.ndarray) -> np.ndarray:
+    """Keys of a set given as ascending distinct hashes; ``rare`` marks those that are not frequent."""
     size, spread = len(elements), mix(elements + np.uint64(0x5851F42D4C957F2D))
     total = spread.sum(dtype=np.uint64)
     keys = []
@@ -87,16 +122,25 @@ def set_keys(elements: np.ndarray, bands: SizeBands) -> np.ndarray:
         if overlap <= bands.light and overlap > 0:
             keys.append(total - spread[_left_out(size, size - overlap)].sum(axis=1, dtype=np.uint64) + np.uint64(overlap))
     for band, parts, differing in bands.bands(size):
-        edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
-        cuts = np.concatenate([[0], np.searchsorted(elements, edges), [size]])
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(spread, dtype=np.uint64)])
-        tag = np.arange(parts, dtype=np.uint64) + np.uint64((band + 1) << 40)
-        part_keys, filled = (sums[cuts[1:]] - sums[cuts[:-1]]) ^ mix(tag), cuts[1:] > cuts[:-1]
-        # With more filled parts than can differ, a linked set agrees on a filled one.
-        keys.append(part_keys[filled] if filled.sum() > differing else part_keys)
+        differing = min(differing, bands.differing(size))
+        own, filled = _part_keys(elements[rare], spread[rare], parts, 2 * band + 1)
+        keys.append(own[filled])
+        # With more filled parts than can differ, a linked set agrees on a filled one; else it may do so only with frequent shingles or none.
+        if filled.sum() <= differing:
+            own, filled = _part_keys(elements, spread, parts, 2 * band + 2)
+            keys.append(own[filled] if filled.sum() > differing else own)
     return mix(np.concatenate(keys)) if keys else np.zeros(0, np.uint64)
 
 
+def _part_keys(elements: np.ndarray, spread: np.ndarray, parts: int, tag: int) -> tuple[np.ndarray, np.ndarray]:
+    """A key for the content of each part of the hash space, and which parts hold elements."""
+    edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
+    cuts = np.concatenate([[0], np.searchsorted(elements, edges), [len(elements)]])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(spread, dtype=np.uint64)])
+    tags = mix(np.arange(parts, dtype=np.uint64) + np.uint64(tag << 40))
+    return (sums[cuts[1:]] - sums[cuts[:-1]]) ^ tags, cuts[1:] > cuts[:-1]
+
+
 def parity_sketch(elements: np.ndarray, longs: int = 0) -> np.ndarray:
     """A bit per hash bucket: whether it holds an odd number of elements.
 
@@ -108,7 +152,7 @@ def parity_sketch(elements: np.ndarray, longs: int = 0) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
 
-def shingle_sets(docs: DataFrame, words: int, bands: SizeBands | None, separators: bytes = WHITE) -> DataFrame:
+def shingle_sets(docs: DataFrame, words: int, bands: SizeBands | None, separators: bytes = WHITE, frequent: np.ndarray | None = None) -> DataFrame:
     """(doc_id, size, low, high, quick, sketch, keys) of every document's shingle set, or (doc_id, elements) without bands.
 
     low and high are a 128-bit hash of the set; quick is its shortest sketch.
@@ -116,6 +160,7 @@ def shingle_sets(docs: DataFrame, words: int, bands: SizeBands | None, separator
     schema = ("doc_id long, size long, low long, high long, quick array<long>, sketch array<long>, keys array<long>" if bands else "doc_id long, elements array<long>")
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = HashSet(np.zeros(0, np.uint64) if frequent is None else frequent)
         for batch in batches:
             for part in slices(batch, "text", 4 << 20):
                 shingles, rows = shingle_hashes(*word_hashes(part.column(1), separators), words)
@@ -126,7 +171,7 @@ def shingle_sets(docs: DataFrame, words: int, bands: SizeBands | None, separator
                     low = np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64)
                     high = np.array([mix(s ^ np.uint64(0xA0761D6478BD642F)).sum(dtype=np.uint64) for s in sets], np.uint64)
                     columns = [pa.array([len(s) for s in sets], pa.int64()), pa.array(low.view(np.int64)), pa.array(high.view(np.int64)),
-                               _lists([parity_sketch(s, SKETCH) for s in sets]), _lists([parity_sketch(s) for s in sets]), _lists([set_keys(s, bands) for s in sets])]
+                               _lists([parity_sketch(s, SKETCH) for s in sets]), _lists([parity_sketch(s) for s in sets]), _lists([set_keys(s, bands, ~common.holds(s)) for s in sets])]
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns], [f.split()[0] for f in schema.split(", ")])
 
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(make, schema)
@@ -202,7 +247,7 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90, separ
     A null doc_id stands alone.
     """
     bands = SizeBands(percent)
-    sets = stored(shingle_sets(docs, words, bands, separators), "shingle-sets")
+    sets = stored(shingle_sets(docs, words, bands, separators, frequent_shingles(docs, words, separators)), "shingle-sets")
     usable = sets.where("size > 0 and doc_id is not null")
     same = ["low", "high", "size"]
     first = usable.groupBy(*same).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
