@@ -162,7 +162,7 @@ def shingle_sets(docs: DataFrame, words: int, bands: SizeBands | None, separator
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = HashSet(np.zeros(0, np.uint64) if frequent is None else frequent)
         for batch in batches:
-            for part in slices(batch, "text", 4 << 20):
+            for part in slices(batch, "text", 2 << 20):
                 shingles, rows = shingle_hashes(*word_hashes(part.column(1), separators), words)
                 sets = [np.unique(shingles[a:b]) for a, b in zip(rows[:-1], rows[1:])]
                 if not bands:

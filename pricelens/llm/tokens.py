@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from .text import column_bytes
 
 #: Pieces kept between batches; beyond it the store starts afresh.
-KEPT_PIECES = 1_200_000
+KEPT_PIECES = 900_000
 END_ID = 2
 
 

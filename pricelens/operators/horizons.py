@@ -104,13 +104,13 @@ def series_eligibility(daily: DataFrame, lr: DataFrame, grid: DataFrame) -> Data
     h = F.col("steps")
     ok = n > F.lit(3) * h + F.lit(20)
     train = F.when(ok, n - F.lit(2) * h).cast("long")
-    design = F.greatest(train - 5, F.lit(0)).cast("long")
+    design = F.when(train.isNotNull(), F.greatest(train - 5, F.lit(0))).cast("long")
     return j.select(
         "symbol", "horizon_id", n.alias("n_returns"), "steps", ok.alias("backtest_ok"),
         train.alias("train_returns"), design.alias("design_rows"),
-        (ok & (design >= 30)).alias("linear_ok"),
-        (ok & (design >= 20)).alias("trees_ok"),
-        (ok & (train >= 10)).alias("ar1_features_ok"),
+        F.coalesce(ok & (design >= 30), F.lit(False)).alias("linear_ok"),
+        F.coalesce(ok & (design >= 20), F.lit(False)).alias("trees_ok"),
+        F.coalesce(ok & (train >= 10), F.lit(False)).alias("ar1_features_ok"),
     )
 
 
@@ -121,7 +121,7 @@ def resolve_forecast_requests(requests: DataFrame, grid: DataFrame, daily: DataF
     bad_num_sims; else ok. Resubmissions stay separate rows.
     """
     known = daily.select("symbol").distinct().withColumn("_known", F.lit(True))
-    r = requests.select("request_id", F.upper(F.trim(F.col("ticker"))).alias("symbol"),
+    r = requests.select("request_id", F.upper(F.regexp_replace("ticker", r"^\s+|\s+$", "")).alias("symbol"),
                         "horizon_id",
                         F.coalesce(F.col("num_sims"), F.lit(500)).cast("int").alias("num_sims"),
                         "use_ml")

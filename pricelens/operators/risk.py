@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from ..functions.numeric import keyed_normal
 from .horizons import small, step_date, weekday_after
 
+#: Days after which the running sums of a variance path start afresh.
+PATH_BLOCK = 20
 BAND_Z = 1.96
 DEFAULT_SIMS = 500
 DEFAULT_SEED = 42
@@ -60,7 +62,8 @@ def variance_scenarios(runs: DataFrame, fit: DataFrame, var_path: DataFrame, gri
     and Gaussian z, from the last fitted variance (or, when that is invalid,
     the mean expected variance). Unrolled with L[d] = sum of ln k up to d,
     h[d] = e^L[d] (h[0] + omega sum_{j<=d} e^-L[j]): two running window sums
-    instead of a sequential loop. Draws are keyed by (seed, symbol, scenario,
+    instead of a sequential loop, restarted every PATH_BLOCK days so that they
+    stay in range. Draws are keyed by (seed, symbol, scenario,
     day) without the horizon, so one path per symbol serves all its
     horizons: it runs for the longest horizon and shorter ones read its
     prefix. ``first_only`` keeps scenario 0, the path the reported
@@ -81,12 +84,18 @@ def variance_scenarios(runs: DataFrame, fit: DataFrame, var_path: DataFrame, gri
     j = j.select("*", F.explode(F.sequence(F.lit(1), F.col("days"))).alias("day"))
     z = keyed_normal(F.col("seed"), F.col("symbol"), F.col("scenario"), F.col("day"))
     k = (F.col("a") + F.col("g") * (z < 0).cast("double")) * z * z + F.col("b")
-    j = j.withColumn("lnk", F.log(F.greatest(k, F.lit(1e-300))))
-    w = (Window.partitionBy("symbol", "seed", "scenario").orderBy("day")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    j = j.withColumn("L", F.sum("lnk").over(w))
-    j = j.withColumn("S", F.sum(F.exp(-F.col("L"))).over(w))
-    h = F.exp(F.col("L")) * (F.col("h0") + F.col("omega") * F.col("S"))
+    # A weight below 1e-12 adds nothing to omega, and keeps a block's sums in range.
+    path = ["symbol", "seed", "scenario"]
+    j = (j.withColumn("lnk", F.log(F.greatest(k, F.lit(1e-12)))).withColumn("block", F.expr(f"(day - 1) div {PATH_BLOCK}"))
+         .repartition(*path))
+    in_block = Window.partitionBy(*path, "block").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    j = j.withColumn("L", F.sum("lnk").over(in_block))
+    j = j.withColumn("S", F.col("omega") * F.sum(F.exp(-F.col("L"))).over(in_block))
+    closed = F.when(F.col("day") % PATH_BLOCK == 0, F.struct(F.exp("L").alias("decay"), (F.exp("L") * F.col("S")).alias("total")))
+    earlier = Window.partitionBy(*path).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    j = j.withColumn("closed", F.collect_list(closed).over(earlier))
+    start = F.aggregate("closed", F.col("h0"), lambda h, c: c["decay"] * h + c["total"])
+    h = F.exp("L") * (start + F.col("S"))
     return j.select("symbol", "seed", "scenario", F.col("day").cast("int").alias("day"), h.alias("variance"))
 
 
@@ -181,7 +190,7 @@ def confidence_bands(champ: DataFrame, steps_vol: DataFrame, pct: DataFrame, gri
     g = small(grid.select("horizon_id", "steps"))
     j = (champ.join(steps_vol.select("run_id", "step", "shock_sd"), ["run_id", "step"])
          .join(pct.select("run_id", "step", "p10", "p90"), ["run_id", "step"]).join(g, "horizon_id"))
-    use_pct = (F.col("used_model") == "arima") & (F.col("steps") > 20)
+    use_pct = (F.col("best_model") == "arima") & (F.col("steps") > 20)
     half = F.lit(BAND_Z) * F.col("last_price") * F.col("shock_sd")
     return j.select("run_id", "symbol", "horizon_id", "step", "price",
                     F.when(use_pct, F.col("p10")).otherwise(F.col("price") - half).alias("lower"),
@@ -219,9 +228,11 @@ def horizon_forecast(runs: DataFrame, champ: DataFrame, bands: DataFrame, pct: D
     """Per run and step: date, forecast, bands, percentiles and volatility.
 
     Step volatility comes from the step table, filled from the as-of daily
-    forecast where missing. A run that produced no forecast gets one error
-    row (step 0, status 'error').
+    forecast where missing. A run that produced no forecast, or no volatility
+    to form its bands from, gets one error row (step 0, status 'error').
     """
+    banded = bands.filter(F.col("lower").isNotNull()).select("run_id").distinct()
+    champ = champ.join(banded, "run_id", "left_semi")
     j = (champ.select("run_id", "symbol", "horizon_id", "used_model", "step", "price")
          .join(bands.select("run_id", "step", "lower", "upper"), ["run_id", "step"], "left")
          .join(pct.select("run_id", "step", "p10", "p50", "p90"), ["run_id", "step"], "left")
@@ -269,7 +280,7 @@ def risk_summary(fc: DataFrame, daily: DataFrame) -> DataFrame:
                     ((F.col("e.price") / cur - 1) * 100).alias("price_change_pct"),
                     ((F.col("e.p50") / cur - 1) * 100).alias("expected_return_pct"),
                     spread.alias("spread_pct"),
-                    F.when(spread > 20, "HIGH").when(spread > 10, "MEDIUM").otherwise("LOW").alias("risk_level"),
+                    F.when(spread > 20, "HIGH").when(spread > 10, "MEDIUM").when(spread.isNotNull(), "LOW").alias("risk_level"),
                     "mean_vol_pct")
 
 

@@ -259,12 +259,9 @@ def even_sample(daily: DataFrame, points: int = 1000) -> DataFrame:
     rows = rows.select("symbol", "date", "price", "volume",
                        (F.row_number().over(w) - 1).alias("i"),
                        F.count(F.lit(1)).over(_w("symbol")).alias("n"))
-    step = (F.col("n") - 1).cast("double") / F.lit(float(points - 1))
-    j = F.col("j")
     grid = (rows.filter(F.col("i") == 0)
             .select("symbol", "n", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j"))
-            .select("symbol", F.when(j == points - 1, F.col("n") - 1)
-                    .otherwise(F.floor(j * step)).cast("long").alias("i"))
+            .select("symbol", F.expr(f"j * (n - 1) div {points - 1}").alias("i"))
             .distinct())
     keep = (F.col("n") <= points)
     sampled = rows.join(grid, ["symbol", "i"], "left_semi")

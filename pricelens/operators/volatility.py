@@ -11,7 +11,6 @@ EWMA is a windowed fold, forecasts are closed forms over exploded days.
 
 from __future__ import annotations
 
-import math
 
 import numpy as np
 import pandas as pd
@@ -23,6 +22,8 @@ from ..functions import garch as gm
 from .horizons import small
 
 LAMBDA = 0.94
+#: Rows after which the running sum of the EWMA starts afresh.
+EWMA_BLOCK = 2000
 DEFAULT_WINDOWS = [10, 21, 63, 126, 252]
 ORIGIN_BLOCK = 128
 
@@ -36,21 +37,28 @@ def pct_returns(lr: DataFrame) -> DataFrame:
 def ewma_variance(pr: DataFrame, lam: float = LAMBDA, seed_rows: int = 252) -> DataFrame:
     """v[0] = mean of the first min(252, n) r^2; v[i] = lam v[i-1] + (1-lam) r[i-1]^2.
 
-    Unrolled, v[i] = lam^i v[0] + (1-lam) sum_{j<i} lam^(i-1-j) r[j]^2. The
-    sum is a fold over a bounded trailing frame; terms older than the frame
-    weigh less than 1e-16 relative, so the frame length follows from lam.
+    The recurrence is evaluated in blocks of EWMA_BLOCK rows. Within a block
+    it is a running sum of r^2 lam^-offset, which stays in range because the
+    offset restarts; a block's start value folds the totals of all blocks
+    before it.
     """
-    k = int(math.ceil(math.log(1e-16) / math.log(lam)))
     whole = Window.partitionBy("symbol")
     w = Window.partitionBy("symbol").orderBy("pos")
     r2 = F.col("r") * F.col("r")
     base = pr.select("symbol", "date", "pos", r2.alias("r2"),
                      F.avg(F.when(F.col("pos") < seed_rows, r2)).over(whole).alias("_seed"),
                      F.count(F.lit(1)).over(whole).alias("_n"))
-    trail = F.collect_list("r2").over(w.rowsBetween(-k, -1))
-    folded = F.aggregate(trail, F.lit(0.0), lambda acc, x: acc * F.lit(lam) + F.lit(1 - lam) * x)
+    power = lambda exponent: F.pow(F.lit(lam), exponent)
+    offset = F.col("pos") % EWMA_BLOCK
+    in_block = Window.partitionBy("symbol", "_block").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    base = base.withColumn("_block", F.expr(f"pos div {EWMA_BLOCK}"))
+    base = base.withColumn("_run", F.sum(F.col("r2") * power(-offset)).over(in_block))
+    total = F.when(offset == EWMA_BLOCK - 1, (1 - lam) * power(offset) * F.col("_run"))
+    base = base.withColumn("_totals", F.collect_list(total).over(w.rowsBetween(Window.unboundedPreceding, -1)))
     v0 = F.when(F.col("_n") == 1, F.lit(0.0)).otherwise(F.col("_seed"))
-    v = F.pow(F.lit(lam), F.col("pos")) * v0 + folded
+    start = F.aggregate("_totals", v0, lambda v, t: v * F.lit(lam ** EWMA_BLOCK) + t)
+    before = F.col("_run") - F.col("r2") * power(-offset)
+    v = power(offset) * start + (1 - lam) * power(offset - 1) * before
     return base.select("symbol", "date", "pos", v.alias("ewma_var"))
 
 

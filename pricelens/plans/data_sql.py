@@ -277,7 +277,7 @@ EVEN_SAMPLE = with_base("""
   FROM daily WHERE volume IS NOT NULL),
 keep AS (
   SELECT DISTINCT symbol,
-         CASE WHEN j = 999 THEN n - 1 ELSE CAST(floor(j * ((n - 1)::DOUBLE / 999)) AS BIGINT) END AS i
+         (j * (n - 1)) // 999 AS i
   FROM (SELECT DISTINCT symbol, n FROM ev WHERE n > 1000), range(0, 1000) t(j))
 SELECT symbol, date, price, volume FROM ev WHERE n <= 1000
 UNION ALL
@@ -321,7 +321,7 @@ k AS (
          CASE WHEN n_returns > 3 * steps + 20 THEN n_returns - 2 * steps END AS train_returns
   FROM j)
 SELECT symbol, horizon_id, n_returns, steps, backtest_ok, CAST(train_returns AS BIGINT) AS train_returns,
-       CAST(greatest(train_returns - 5, 0) AS BIGINT) AS design_rows,
+       CASE WHEN train_returns IS NOT NULL THEN CAST(greatest(train_returns - 5, 0) AS BIGINT) END AS design_rows,
        coalesce(backtest_ok AND greatest(train_returns - 5, 0) >= 30, false) AS linear_ok,
        coalesce(backtest_ok AND greatest(train_returns - 5, 0) >= 20, false) AS trees_ok,
        coalesce(backtest_ok AND train_returns >= 10, false) AS ar1_features_ok

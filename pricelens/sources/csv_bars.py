@@ -25,22 +25,23 @@ def read_bars_csv(spark: SparkSession, folder: str) -> DataFrame:
 
     The symbol comes from the file name, the date from the first ten
     characters of the first column (zones are dropped, never converted).
-    Columns are matched by name, so files without Adj Close or Volume read
-    those as null.
+    Each file's own header names its columns, in any order; files without
+    Adj Close or Volume read those as null. Values hold no quoted commas.
     """
-    raw = (spark.read.option("header", True).option("pathGlobFilter", "daily_cache_*.csv")
-           .csv(folder).withColumn("_file", F.col("_metadata.file_name")))
-    first = raw.columns[0]
-    cols = {c.lower(): c for c in raw.columns}
+    lines = (spark.read.option("pathGlobFilter", "daily_cache_*.csv").text(folder)
+             .select(F.split("value", ",").alias("cells"), F.col("_metadata.file_name").alias("file")))
+    is_bar = F.col("cells")[0].rlike(r"^\d{4}-\d{2}-\d{2}")
+    headers = lines.filter(~is_bar & (F.size("cells") > 1)).groupBy("file").agg(
+        F.transform(F.first("cells"), lambda c: F.lower(F.trim(c))).alias("names"))
 
     def field(name, kind):
-        src = cols.get(_FIELDS[name].lower())
-        return (F.col(f"`{src}`").cast(kind) if src else F.lit(None).cast(kind)).alias(name)
+        cell = F.get("cells", (F.array_position("names", _FIELDS[name].lower()) - 1).cast("int"))
+        return F.when(F.trim(cell) != "", F.trim(cell)).cast(kind).alias(name)
 
-    return raw.select(
+    return lines.filter(is_bar).join(headers, "file").select(
         # File names arrive percent-encoded (^ as %5E).
-        F.url_decode(F.regexp_extract("_file", _NAME, 1)).alias("symbol"),
-        _trading_date(F.col(f"`{first}`")).alias("date"),
+        F.url_decode(F.regexp_extract("file", _NAME, 1)).alias("symbol"),
+        _trading_date(F.col("cells")[0]).alias("date"),
         field("open", "double"), field("high", "double"), field("low", "double"),
         field("close", "double"), field("adj_close", "double"), field("volume", "long"),
     ).filter(F.col("date").isNotNull())
@@ -58,7 +59,7 @@ def write_bars_csv(bars: DataFrame, folder: str) -> None:
     out = bars.select("symbol", F.date_format("date", "yyyy-MM-dd").alias("Date"),
                       *[F.col(k).alias(v) for k, v in _FIELDS.items()])
     (out.repartition("symbol").sortWithinPartitions("symbol", "Date")
-     .write.mode("overwrite").option("header", True).partitionBy("symbol").csv(stage))
+     .write.mode("overwrite").option("header", True).option("maxRecordsPerFile", 0).partitionBy("symbol").csv(stage))
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(stage)
@@ -70,7 +71,7 @@ def write_bars_csv(bars: DataFrame, folder: str) -> None:
         symbol = unquote(name[len("symbol="):])  # partition folders escape characters such as ^
         parts = [p.getPath() for p in fs.listStatus(status.getPath()) if p.getPath().getName().startswith("part-")]
         if len(parts) != 1:
-            continue
+            raise RuntimeError(f"{len(parts)} files for {symbol} in {stage}; nothing of it was removed")
         target = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/daily_cache_{symbol}.csv")
         if fs.exists(target):
             fs.delete(target, False)

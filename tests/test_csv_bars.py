@@ -28,3 +28,16 @@ def test_read_through_keeps_stored_symbols(spark):
     incoming = spark.createDataFrame([("A", 9.0), ("B", 3.0)], "symbol string, close double")
     got = sorted(tuple(r) for r in csv_bars.bars_read_through(stored, incoming).collect())
     assert got == [("A", 1.0), ("A", 2.0), ("B", 3.0)]
+
+
+def test_each_file_is_read_by_its_own_header(spark):
+    folder = tempfile.mkdtemp(prefix="csvbars-")
+    for name, text in {"AA": "Date,Open,High,Low,Close,Adj Close,Volume\n2024-01-02,1,2,0.5,1.5,1.4,100\n",
+                       "BB": "Date,Open,High,Low,Close,Volume\n2024-01-02,1,2,0.5,1.5,2000\n",
+                       "CC": "Date,Close,Open\n2024-01-02 00:00:00-05:00,3,\n"}.items():
+        with open(f"{folder}/daily_cache_{name}.csv", "w") as f:
+            f.write(text)
+    got = {r.symbol: r for r in csv_bars.read_bars_csv(spark, folder).collect()}
+    assert (got["AA"].adj_close, got["AA"].volume) == (1.4, 100)
+    assert (got["BB"].adj_close, got["BB"].volume) == (None, 2000)
+    assert (got["CC"].close, got["CC"].open, got["CC"].volume, str(got["CC"].date)) == (3.0, None, None, "2024-01-02")
