@@ -17,6 +17,6 @@ def with_range(df: DataFrame, key: str, column: str) -> DataFrame:
     parts = shuffle_partitions(df.sparkSession)
     number = F.coalesce(F.col(key).cast("double"), F.lit(float("-inf")))
     cuts = df.select(F.col(key).cast("double").alias("k")).approxQuantile("k", [i / parts for i in range(1, parts)], 0.2 / parts)
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]  # no keys, no cuts: any one will do
     ranged = Bucketizer(splits=splits, inputCol="_number", outputCol="_range").transform(df.withColumn("_number", number))
     return ranged.withColumn(column, F.col("_range").cast("int")).drop("_number", "_range")

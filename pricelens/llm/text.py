@@ -110,7 +110,7 @@ def shingle_hashes(words: np.ndarray, rows: np.ndarray, width: int) -> tuple[np.
     counts = np.diff(rows)
     n = len(words)
     runs = np.zeros(n, np.uint64)
-    for k in range(width):
+    for k in range(min(width, n)):
         salt = mix(np.array([k + 1], np.uint64))[0] | np.uint64(1)
         runs[:n - k] += words[k:] * salt
     per_row = np.where(counts >= width, counts - width + 1, np.minimum(counts, 1))

@@ -42,6 +42,7 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.end_id = end_id
+        self.longest_special = max((len(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()), default=0)
         self.byte_class = np.zeros(256, np.uint8)
         self.byte_class[[b for b in range(97, 123)]] = 1
         # The apostrophe starts contractions and "<", "|" and ">" belong to special tokens.
@@ -65,7 +66,12 @@ class TextEncoder:
 
     def _pieces(self, column: pa.Array) -> tuple[pa.Array, np.ndarray]:
         data, rows = column_bytes(column)
-        data = self.lower[data]
+        raw, data = data, self.lower[data]
+        # Special tokens count only as they are written, so what may be one keeps its case.
+        special = np.flatnonzero((raw[:-1] == 60) & (raw[1:] == 124))
+        for k in range(2, self.longest_special if len(special) else 0):
+            at = special[special + k < len(raw)] + k
+            data[at] = np.where(raw[at] == 10, 32, raw[at])
         kind = self.byte_class[data]
         cuts = np.flatnonzero((kind[:-1] == 1) & (kind[1:] == 2)) + 1
         spaced = np.full(len(data) + len(cuts), 32, np.uint8)
