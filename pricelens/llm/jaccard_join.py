@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .storage import shuffle_partitions, stored
-from .text import WHITE, mix, shingle_hashes, slices, word_hashes
+from .text import WHITE, mix, return_memory, shingle_hashes, slices, word_hashes
 
 #: What an inverted-list entry costs in subset enumerations: its sets must be fetched and verified.
 LIST_COST = 4
@@ -173,6 +173,7 @@ def shingle_sets(docs: DataFrame, words: int, bands: SizeBands | None, separator
                     columns = [pa.array([len(s) for s in sets], pa.int64()), pa.array(low.view(np.int64)), pa.array(high.view(np.int64)),
                                _lists([parity_sketch(s, SKETCH) for s in sets]), _lists([parity_sketch(s) for s in sets]), _lists([set_keys(s, bands, ~common.holds(s)) for s in sets])]
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns], [f.split()[0] for f in schema.split(", ")])
+        return_memory()
 
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(make, schema)
 

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .text import slices
+from .text import return_memory, slices
 from .tokens import END_ID, TextEncoder
 
 WINDOWS = (512, 1024, 2048, 4096)
@@ -135,6 +135,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, windows: tuple[int, ...] =
         place(packer.rest())
         if made:
             yield out()
+        return_memory()
 
     names = [c.split()[0] for c in PIECE_SCHEMA.split(",")]
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(pack, PIECE_SCHEMA)

@@ -7,6 +7,7 @@ per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -55,6 +56,13 @@ def slices(batch: pa.RecordBatch, column: str, size: int = 8 << 20) -> Iterator[
         start = end
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system; a Python worker outlives its task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     if _POWERS.get("up", np.zeros(0)).size < n:
         n = max(n, BLOCK + 1)

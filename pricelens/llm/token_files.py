@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from . import simple8b
 from .storage import shuffle_partitions
-from .text import slices
+from .text import return_memory, slices
 from .tokens import END_ID, TextEncoder
 
 SEGMENT_SCHEMA = """file int, first_token long, n_tokens long, doc_ids array<long>, doc_tokens array<long>,
@@ -49,6 +49,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
                     "doc_ids": pa.array([part.column(0)], pa.list_(pa.int64())), "doc_tokens": pa.array([np.diff(rows)], pa.list_(pa.int64())),
                     "words": [words.tobytes()], "blocks": [blocks.astype("<u4").tobytes()], "escapes": [escapes.tobytes()]})
                 position += len(ids)
+        return_memory()
 
     ordered.mapInArrow(segments, SEGMENT_SCHEMA).write.parquet(path)
 
