@@ -5,7 +5,7 @@ A *run* is one (symbol, horizon) forecast with its scenario count and seed;
 table here is keyed by run_id, so one plan serves a whole batch of
 submitted requests as well as the all-symbols, all-horizons report.
 
-Random draws are keyed: a uniform comes from md5 of (seed, symbol,
+Random draws are keyed: a uniform comes from xxhash64 of (seed, symbol,
 scenario, day or step), so results never depend on partitioning or task
 retries. Variance draws leave the horizon out of the key (one stream per
 symbol, shared by its horizons); price shocks include it. Scenario tables
