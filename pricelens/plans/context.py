@@ -41,7 +41,7 @@ class Tables:
 
     @cached_property
     def current(self) -> DataFrame:
-        return sb.current_bars(self.bars, self.snapshots)
+        return sb.current_bars(self.read("price_bars"), self.snapshots)
 
     @cached_property
     def daily(self) -> DataFrame:

@@ -8,17 +8,22 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[8]", shuffle_partitions: int = 8,
                   app_name: str = "pricelens") -> SparkSession:
     """Create (or reuse) a session with the settings the operators assume.
 
+    Without a master, that of spark-submit or Spark's defaults holds, and so
+    do their memory and partition counts.
+
     The session zone is UTC, ANSI mode stays on, AQE re-plans joins and
     coalesces partitions at run time, and Arrow carries data to pandas stages.
     """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = (builder.master(master).config("spark.driver.memory", "16g")
+                   .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     return (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -27,7 +32,6 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "16g")
         .getOrCreate()
     )
 
@@ -56,6 +60,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return out
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def scratch_path(root: str, prefix: str) -> str:
     """A fresh folder name below ``root`` for staging data of this run."""
     return f"{root.rstrip('/')}/_{prefix}_{uuid.uuid4().hex}"

@@ -10,7 +10,8 @@ symbol is usually delivered many times. The pipeline here
 3. keeps the priced rows in date order (``daily_prices``), the series every
    return, profile and forecast job starts from.
 
-Physical plan: the raw lines are hash-partitioned once on ``snapshot_id``. A
+Physical plan: winners are chosen from ids and dates, and only their lines are
+hash-partitioned, once, on ``snapshot_id``. A
 snapshot is one file of one symbol, so that key is bounded even when one
 symbol is delivered thousands of times; the de-duplication, the per-snapshot
 ``has_adj_close`` fallback, the winner semi-join and the per-date tie-break all
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import is_finite, nan_to_null
-from ..session import scratch_path
+from ..session import path_exists, scratch_path
 
 BAR_COLUMNS = ["snapshot_id", "symbol", "bar_time", "open", "high", "low",
                "close", "adj_close", "volume"]
@@ -85,13 +86,13 @@ def quarantined_lines(price_bars: DataFrame) -> DataFrame:
             .filter(_trading_date(F.col("bar_time")).isNull()))
 
 
-def winning_snapshots(bars: DataFrame, bar_snapshots: DataFrame) -> DataFrame:
-    """Per symbol, its latest usable snapshot: status 'ok' with parsed lines.
+def winning_snapshots(price_bars: DataFrame, bar_snapshots: DataFrame) -> DataFrame:
+    """Per symbol, its latest usable snapshot: status 'ok' and a line with a parseable date.
 
     The greatest ``fetched_at`` wins and a tie goes to the greater id. One row
     per symbol, so the table stays small next to the bars.
     """
-    parsed = bars.select("snapshot_id").distinct()
+    parsed = price_bars.filter(_trading_date(F.col("bar_time")).isNotNull()).select("snapshot_id").distinct()
     usable = (bar_snapshots.filter(F.col("status") == "ok")
               .join(parsed, "snapshot_id", "left_semi"))
     return usable.groupBy("symbol").agg(
@@ -100,16 +101,20 @@ def winning_snapshots(bars: DataFrame, bar_snapshots: DataFrame) -> DataFrame:
     ).select("symbol", "w.snapshot_id", "w.fetched_at", "w.has_volume")
 
 
-def current_bars(bars: DataFrame, bar_snapshots: DataFrame) -> DataFrame:
+def current_bars(price_bars: DataFrame, bar_snapshots: DataFrame) -> DataFrame:
     """The bars of each symbol's winning snapshot, one row per (symbol, date).
 
+    Winners are found from the lines' ids and dates alone, so superseded
+    deliveries never reach the shuffle of whole lines.
+
     Distinct lines of the winner that share a date resolve to the greatest
     ``bar_time`` in string order; lines that still tie go to the one with the
     most non-null values, then to the greatest values in ``TIE_ORDER``. ``price`` is the adjusted close when the
     snapshot has that column, else the close, copied as is.
     """
-    winners = winning_snapshots(bars, bar_snapshots)
-    picked = bars.drop("symbol", "fetched_at").join(
+    winners = winning_snapshots(price_bars, bar_snapshots)
+    lines = price_bars.join(winners.select("snapshot_id"), "snapshot_id", "left_semi")
+    picked = ingest_bar_snapshots(lines, bar_snapshots).drop("symbol", "fetched_at").join(
         winners.select("snapshot_id", "symbol", "fetched_at", "has_volume"),
         "snapshot_id")
     # (snapshot_id, date) identifies (symbol, date) among winners and keeps
@@ -185,12 +190,9 @@ def merge_current_bars(spark: SparkSession, current: DataFrame, root: str) -> Da
     """
     bars_path, winners_path = f"{root}/bars", f"{root}/winners"
     new_w = current.select("symbol", "snapshot_id", "fetched_at").distinct()
-    try:
-        old_w = spark.read.parquet(winners_path)
-        has_old = True
-    except Exception:
-        old_w, has_old = None, False
-    if has_old:
+    # The stated schema keeps symbols of digits as text.
+    if path_exists(spark, winners_path):
+        old_w = spark.read.schema(new_w.schema).parquet(winners_path)
         joined = new_w.alias("n").join(old_w.alias("o"), "symbol", "left")
         newer = joined.filter(
             F.col("o.snapshot_id").isNull()
@@ -209,7 +211,7 @@ def merge_current_bars(spark: SparkSession, current: DataFrame, root: str) -> Da
     (newer.repartition("symbol").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("symbol").parquet(winners_path))
     _remove_own_folder(spark, stage)
-    return spark.read.parquet(winners_path)
+    return spark.read.schema(new_w.schema).parquet(winners_path)
 
 
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
