@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import sys
 
-from .plans.registry import jobs
-from .session import build_session
+from pricelens.plans.registry import jobs
+from pricelens.session import build_session
 
 
 def main(argv: list[str]) -> int:
@@ -21,7 +21,7 @@ def main(argv: list[str]) -> int:
         print("\n".join(sorted(jobs())))
         return 0
     name, tables = argv[0], argv[1]
-    spark = build_session()
+    spark = build_session(master=None)
     df = jobs()[name](spark, tables)
     if len(argv) > 2:
         df.write.mode("overwrite").parquet(argv[2])
