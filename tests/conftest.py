@@ -1,6 +1,5 @@
 import os
 import sys
-import tempfile
 
 import pytest
 
@@ -22,9 +21,6 @@ def spark():
     from pricelens.session import build_session
     s = build_session(master="local[8]", shuffle_partitions=8)
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        ckpt = tempfile.mkdtemp(prefix="pricelens-ckpt-")
-        s.conf.set("spark.checkpoint.dir", ckpt)
     yield s
 
 
