@@ -3,8 +3,10 @@
 A page is read as a stream of parser events into text blocks. Each block gets
 its text-to-tag ratio; the ratios are smoothed with a Gaussian along the page
 and cut by a threshold into content and boilerplate, and a container whose
-text is mostly content is kept whole, so that its short paragraphs stay.
-Elements that never hold article text are skipped with all they contain.
+text is mostly content is kept whole, so that its short paragraphs stay. Of
+other containers only the blocks with a high ratio of their own are kept.
+Elements that never hold article text are skipped with all they contain. An
+<article> gets no preference: teaser cards are often marked up as articles.
 """
 
 from __future__ import annotations
@@ -123,14 +125,18 @@ def main_text(html: str | None, sigma: float = 1.0, threshold: float = 1.0) -> s
     if not blocks:
         return ""
     lengths = np.array([len(text) for _, text, _ in blocks], float)
-    ratios = smoothed(lengths / np.maximum(1, [tags for _, _, tags in blocks]), sigma)
-    content = ratios >= min(threshold * ratios.std(), ratios.max())
+    ratios = lengths / np.maximum(1, [tags for _, _, tags in blocks])
+    # One huge block must not raise the threshold above ordinary text: half of the text lies in blocks of at least the typical ratio.
+    order = np.argsort(ratios)
+    typical = ratios[order][np.searchsorted(np.cumsum(lengths[order]), lengths.sum() / 2)]
+    ratios = np.minimum(ratios, 2 * typical)
+    smooth = smoothed(ratios, sigma)
+    cut = min(threshold * smooth.std(), smooth.max())
+    content = smooth >= cut
     own = np.array([c for c, _, _ in blocks])
-    if in_article := reader.articles.intersection(own.tolist()):
-        kept = in_article
-    else:
-        kept = {c for c in set(own.tolist()) if lengths[(own == c) & content].sum() * 2 >= lengths[own == c].sum()}
-    return "\n".join(text for c, text, _ in blocks if c in kept)
+    whole = [c for c in set(own.tolist()) if lengths[(own == c) & content].sum() * 2 >= lengths[own == c].sum()]
+    kept = np.isin(own, whole) | content & (ratios >= cut)
+    return "\n".join(text for (_, text, _), keep in zip(blocks, kept) if keep)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

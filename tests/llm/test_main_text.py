@@ -21,6 +21,18 @@ def test_plain_containers_are_judged_by_their_text():
     assert main_text(PAGE.replace("<article>", "<div class=story>").replace("</article>", "</div>")) == TEXT
 
 
+def test_teaser_cards_marked_up_as_articles():
+    body = [f"Paragraph {i} of the story tells at some length what happened on that day, who was there and what they said about it." for i in range(8)]
+    cards = "".join(f"<article><a href=/{i}><img src=x><h3>Card {i}</h3></a><p><a href=/{i}><i>More</i></a></p></article>" for i in range(6))
+    page = f"<body><div class=story>{''.join(f'<p>{p}</p>' for p in body)}</div><div>{cards}</div></body>"
+    assert main_text(page) == "\n".join(body)
+
+
+def test_one_huge_paragraph_does_not_hide_the_others():
+    body = ["word " * 4000 + "end", *[f"Paragraph {i} tells at some length what happened on that day." for i in range(600)]]
+    assert main_text(f"<article>{''.join(f'<p>{p}</p>' for p in body)}</article>") == "\n".join(body)
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 3000 + "deep text" + "</div>" * 3000
     pages = [(1, None, None), (2, "u", ""), (3, "u", "<nav>menu</nav>"), (4, None, "just text"), (5, "u", "<p>never closed &amp"), (5, "u", "<p>never closed &amp"), (None, "u", deep), (7, "u", "<p>" + "long " * 300_000)]
