@@ -10,25 +10,25 @@ Windows of one length form steps of an equal number of tokens.
 
 from __future__ import annotations
 
-import zlib
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .storage import scratch_folder
 from .text import return_memory, slices
 from .tokens import END_ID, TextEncoder
 
 WINDOWS = (512, 1024, 2048, 4096)
 STEP_TOKENS = 1 << 17
-PIECE_SCHEMA = """doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long,
-    window int, step long"""
-#: Sequence ids of one task start at a multiple of this.
-TASK_STRIDE = 1 << 40
+#: ``nth`` counts a task's sequences of one length.
+PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, window int, nth long"
+#: Sequence ids hold the task's number above these bits.
+TASK_BITS = 40
 
 
 class Packer:
@@ -83,31 +83,33 @@ class Packer:
 
 def pack_documents(docs: DataFrame, vocabulary: str, windows: tuple[int, ...] = WINDOWS, end_id: int = END_ID,
                    step_tokens: int = STEP_TOKENS) -> DataFrame:
-    """One row per piece of a document: where it lies in the document and in its training sequence.
+    """One row per piece of a document: where it lies in the document and in its training sequence, and its token ids.
+
+    ``ids`` are little-endian 32-bit numbers; a sequence is its pieces' ids in
+    the order of ``offset``. ``ids_crc32`` is their checksum.
 
     ``docs`` has doc_id and text; a null text is empty and gives one piece,
     the end id. Repeated rows are packed as often as they occur and a null
     doc_id stays null. No rows give no pieces. Packing runs within each input
-    partition, so nothing is shuffled; a task leaves at most a few short
+    partition, so no text is shuffled; a task leaves at most a few short
     sequences, each a power of two long. ``step`` numbers groups of sequences
-    of one length with ``step_tokens`` tokens together.
+    of one length with ``step_tokens`` tokens together, over all tasks: only
+    the last group of a length may be smaller.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, packer = TextEncoder.shared(vocabulary, end_id), Packer(windows)
         task = TaskContext.get().partitionId()
         ids_of: dict[int, list] = {}  # row number -> [doc_id, ids, tokens not yet placed]
-        made, number, steps = [], 0, dict.fromkeys(windows, 0)
+        made, number, counts = [], 0, Counter()
 
         def place(filled: Iterator[tuple[int, list]]) -> None:
             nonlocal number
             for size, pieces in filled:
-                offset, step = 0, steps.get(size, 0) * size // step_tokens
-                steps[size] = steps.get(size, 0) + 1
+                offset, nth = 0, counts[size]
+                counts[size] += 1
                 for row, at, length in pieces:
                     entry = ids_of[row]
-                    crc = zlib.crc32(entry[1][at:at + length].tobytes())
-                    made.append((entry[0], at, length, crc, len(entry[1]), task * TASK_STRIDE + number, offset, size,
-                                 task * TASK_STRIDE + step))
+                    made.append((entry[0], at, length, entry[1][at:at + length].tobytes(), len(entry[1]), (task << TASK_BITS) + number, offset, size, nth))
                     entry[2] -= length
                     if not entry[2]:
                         del ids_of[row]
@@ -115,9 +117,9 @@ def pack_documents(docs: DataFrame, vocabulary: str, windows: tuple[int, ...] =
                 number += 1
 
         def out() -> pa.RecordBatch:
-            columns = [np.array(c) if None not in c else c for c in zip(*made)]
+            columns = [pa.array(c, types.get(n, pa.int64())) for c, n in zip(zip(*made), names)]
             made.clear()
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if n == "window" else pa.int64()) for c, n in zip(columns, names)], names)
+            return pa.RecordBatch.from_arrays(columns, names)
 
         row = 0
         for batch in batches:
@@ -137,5 +139,14 @@ def pack_documents(docs: DataFrame, vocabulary: str, windows: tuple[int, ...] =
             yield out()
         return_memory()
 
-    names = [c.split()[0] for c in PIECE_SCHEMA.split(",")]
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(pack, PIECE_SCHEMA)
+    names, types = [c.split()[0] for c in PIECE_SCHEMA.split(",")], {"ids": pa.binary(), "window": pa.int32()}
+    spark, folder = docs.sparkSession, scratch_folder(docs.sparkSession, "sequences")
+    (docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(pack, PIECE_SCHEMA)
+     .write.option("compression", "zstd").parquet(folder))
+    pieces = spark.read.schema(PIECE_SCHEMA).parquet(folder).withColumn("task", F.shiftright("sequence_id", TASK_BITS))
+    before = Window.partitionBy("window").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = (pieces.groupBy("task", "window").agg((F.max("nth") + 1).alias("sequences"))  # a few rows per task
+             .select("task", "window", F.coalesce(F.sum("sequences").over(before), F.lit(0)).alias("ahead")))
+    return (pieces.join(F.broadcast(ahead), ["task", "window"])
+            .select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "window",
+                    F.expr(f"(ahead + nth) * window div {step_tokens}").alias("step"), "ids"))

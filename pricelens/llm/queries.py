@@ -62,7 +62,7 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pack_documents(read(spark, tables_dir, "documents"), tokenizer_file())
+    return pack_documents(read(spark, tables_dir, "documents"), tokenizer_file()).drop("ids")
 
 
 def benchmark_items_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -94,5 +94,19 @@ def test_packing_places_every_id_once(odd_documents, odd_rows, vocabulary):
         assert total == own[0].window <= 4096 and total & (total - 1) == 0
 
 
+def test_packed_ids_and_steps_over_all_tasks(spark, vocabulary):
+    docs = spark.range(400).selectExpr("id doc_id", "repeat(concat('word ', id, ' '), 100) text").repartition(4)
+    pieces = pack_documents(docs, vocabulary, step_tokens=1 << 14).collect()
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    want = dict(zip(texts, plain_ids(vocabulary, list(texts.values()))))
+    assert all(np.frombuffer(p.ids, "<u4").tolist() == list(want[p.doc_id][p.start:p.start + p.length]) for p in pieces)
+    steps = defaultdict(int)
+    for p in pieces:
+        steps[p.window, p.step] += p.length
+    for window in {w for w, _ in steps}:
+        tokens = [steps[key] for key in sorted(steps) if key[0] == window]
+        assert set(tokens[:-1]) <= {1 << 14}
+
+
 def test_packing_nothing(no_documents, vocabulary):
     assert pack_documents(no_documents, vocabulary).count() == 0
