@@ -254,8 +254,10 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90, separ
     first = usable.groupBy(*same).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     # Only the first of equal sets enters the lists; where all sets are distinct there is nothing to join.
     repeated = first.where("copies > 1")
-    others = stored(usable.join(repeated, same).where("doc_id <> first").select("doc_id", "first"), "equal-sets")
-    entries = usable.join(others.select("doc_id").distinct(), "doc_id", "left_anti").select(F.explode("keys").alias("key"), F.col("doc_id").alias("id"))
+    others = stored(usable.join(repeated, same).where("doc_id <> first").select("doc_id", "first", *same), "equal-sets")
+    # A doc_id's other texts stay in the lists.
+    entries = (usable.join(others.select("doc_id", *same).distinct(), ["doc_id", *same], "left_anti")
+               .select(F.explode("keys").alias("key"), F.col("doc_id").alias("id")))
     lists = stored(shared_lists(entries), "lists")
 
     sketches = sets.select(F.col("doc_id").alias("id"), "size", "quick", "sketch")

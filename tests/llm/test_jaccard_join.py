@@ -68,3 +68,10 @@ def test_one_document_of_each_group_stays(odd_documents, no_documents):
     ids = [r.doc_id for r in kept.select("doc_id").collect()]
     assert {5, 11}.isdisjoint(ids) and {1, 2, 3, 4, 6, 10, None} <= set(ids)
     assert one_per_component(no_documents).count() == 0
+
+
+def test_one_id_with_a_copied_and_a_similar_text_joins_both(spark):
+    copied, similar = (" ".join(f"{w}{i}" for i in range(100)) for w in "ab")
+    rows = [(1, copied), (2, copied), (2, similar), (3, similar + " end"), (4, "alone")]
+    found = jaccard_components(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "component_id").distinct().collect()
+    assert dict(found) == {1: 1, 2: 1, 3: 1, 4: 4}
