@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .decontaminate import find_benchmark_items
+from .exact_dedup import group_exact_copies
 from .fingerprint import fingerprint_documents
 from .jaccard_join import jaccard_components
 from .line_dedup import drop_repeated_lines
@@ -79,6 +80,10 @@ def repeated_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return group_exact_copies(read(spark, tables_dir, "documents"))
+
+
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read(spark, tables_dir, "pages").select("page_id", "url")
     return judge_urls(pages, URL_RULES, UrlClassifier(labels_from_terms(pages, BAD_HOST_TERMS)))
