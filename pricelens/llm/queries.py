@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .cross_tokenizer import align_tokenizers, vocabulary_files
 from .decontaminate import find_benchmark_items
 from .exact_dedup import group_exact_copies
 from .fingerprint import fingerprint_documents
@@ -84,6 +85,10 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return group_exact_copies(read(spark, tables_dir, "documents"))
 
 
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return align_tokenizers(read(spark, tables_dir, "documents"), vocabulary_files())
+
+
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read(spark, tables_dir, "pages").select("page_id", "url")
     return judge_urls(pages, URL_RULES, UrlClassifier(labels_from_terms(pages, BAD_HOST_TERMS)))
