@@ -24,6 +24,8 @@ from .storage import shuffle_partitions, stored
 from .text import return_memory, slices
 from .token_alignment import Fragment, TokenizerPair, class_changes, word_starts
 
+#: Text of a run; its distinct words are in memory together.
+RUN_BYTES = 2 << 20
 #: Bytes of a range of a long text.
 RANGE_BYTES = 1 << 17
 #: Neighbouring fragments joined at once.
@@ -61,7 +63,7 @@ def _align_texts(files: tuple[str, str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, number = TokenizerPair.shared(*files), TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", RUN_BYTES):
                 slots, words, firsts = pair.words(part.column("text"))
                 counts = pair.counts[slots[words]]
                 flawed = _sums((counts[:, 0] < 0).astype(np.int64), firsts[1:]) > 0

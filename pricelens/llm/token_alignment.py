@@ -16,11 +16,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from .text import column_bytes
 
 #: Words kept between batches; beyond them the store starts afresh.
-KEPT_WORDS = 200_000
+KEPT_WORDS = 250_000
 _NOTHING = np.zeros(0, np.int64)
 
 
@@ -57,17 +58,36 @@ class Closed:
         return Closed(self.n_a + after.n_a, self.n_b + after.n_b, self.n_groups + after.n_groups, np.append(self.links, after.links), self.text + after.text)
 
 
-def link_tokens(tokens: Tokens, ends: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Written groups, linked id pairs and each pair's offset; ``ends`` are all common ends, the edges included."""
+def common_ends(tokens: Tokens) -> np.ndarray:
+    """Offsets where a token of both tokenizers starts or ends, in order."""
+    return tokens.a_at[tokens.b_at[np.minimum(np.searchsorted(tokens.b_at, tokens.a_at), len(tokens.b_at) - 1)] == tokens.a_at]
+
+
+def link_tokens(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """Linked id pairs and the offset of each one's A token."""
     first = np.searchsorted(tokens.b_at[1:], tokens.a_at[:-1], "right")
     count = np.searchsorted(tokens.b_at[:-1], tokens.a_at[1:], "left") - first
     which_a = np.repeat(np.arange(len(tokens.a)), count)
     which_b = np.arange(len(which_a)) - np.repeat(np.cumsum(count) - count - first, count)
-    links = tokens.a[which_a].astype(np.int64) << 32 | tokens.b[which_b]
-    a, b = list(map(str, tokens.a.tolist())), list(map(str, tokens.b.tolist()))
-    i, k = np.searchsorted(tokens.a_at, ends).tolist(), np.searchsorted(tokens.b_at, ends).tolist()
-    groups = [f"{','.join(a[i0:i1])}|{','.join(b[k0:k1])}" for i0, i1, k0, k1 in zip(i, i[1:], k, k[1:])]
-    return groups, links, tokens.a_at[which_a]
+    return tokens.a[which_a].astype(np.int64) << 32 | tokens.b[which_b], tokens.a_at[which_a]
+
+
+def written_groups(tokens: Tokens, ends: np.ndarray, edges: np.ndarray) -> list[str]:
+    """The groups between every two ``edges``, as a1,a2|b1;a3|b2,b3; ``ends`` are all common ends, the edges among them."""
+    i, k = np.searchsorted(tokens.a_at, ends), np.searchsorted(tokens.b_at, ends)
+    parts, places = [], []
+    for ids, own, other, last in ((tokens.a, i, k[:-1], "|"), (tokens.b, k, i[1:], ";")):
+        mark = np.zeros(len(ids), np.int64)
+        mark[own[1:] - 1] = 1
+        if last == ";":
+            mark[k[np.searchsorted(ends, edges[1:])][edges[1:] > edges[:-1]] - 1] = 2
+        parts.append(pc.binary_join_element_wise(pc.cast(pa.array(ids), pa.large_string()), pa.array([",", last, ""], pa.large_string()).take(pa.array(mark)), pa.scalar("", pa.large_string())))
+        places.append(np.arange(len(ids)) + np.repeat(other, np.diff(own)))
+    order = np.empty(len(tokens.a) + len(tokens.b), np.int64)
+    order[np.concatenate(places)] = np.arange(len(order))
+    at = np.searchsorted(ends, edges)
+    lists = pa.LargeListArray.from_arrays(pa.array((i + k)[at]), pa.concat_arrays(parts).take(pa.array(order)))
+    return pc.binary_join(lists, pa.scalar("", pa.large_string())).to_pylist()
 
 
 @dataclass
@@ -80,12 +100,12 @@ class Fragment:
 
     @classmethod
     def of(cls, tokens: Tokens) -> "Fragment":
-        ends = np.intersect1d(tokens.a_at, tokens.b_at, assume_unique=True)
+        ends = common_ends(tokens)
         if not len(ends):
             return cls(tokens)
         inside = tokens.between(ends[0], ends[-1])
-        groups, links, _ = link_tokens(inside, ends)
-        return cls(tokens.between(None, ends[0]), Closed(len(inside.a), len(inside.b), len(groups), links, [";".join(groups)] if groups else []), tokens.between(ends[-1], None))
+        text = written_groups(inside, ends, ends[[0, -1]]) if len(ends) > 1 else []
+        return cls(tokens.between(None, ends[0]), Closed(len(inside.a), len(inside.b), len(ends) - 1, link_tokens(inside)[0], text), tokens.between(ends[-1], None))
 
     def __add__(self, after: "Fragment") -> "Fragment":
         middle = Fragment.of((self.left if self.closed is None else self.right) + after.left)
@@ -189,19 +209,28 @@ class TokenizerPair:
         self.links: list[np.ndarray] = []
         self.texts: list[str] = []
 
+    def _spelt(self, words: list[bytes], a: list[list[int]], b: list[list[int]]) -> list[bool]:
+        """Whether both tokenizers' tokens have the bytes of their word."""
+        for table, sizes, ids in ((self.a_bytes, self.a_size, a), (self.b_bytes, self.b_size, b)):
+            flat = list(chain.from_iterable(ids))
+            ends = np.append(0, np.cumsum(sizes[flat]))[np.cumsum(list(map(len, ids)))]
+            if not np.array_equal(ends, np.cumsum(list(map(len, words)))) or b"".join(map(table.__getitem__, flat)) != b"".join(words):
+                return [b"".join(map(self.a_bytes.__getitem__, x)) == b"".join(map(self.b_bytes.__getitem__, y)) == w for w, x, y in zip(words, a, b)]
+        return [True] * len(words)
+
     def _learn(self, words: list[bytes]) -> None:
         a, b = self.encode(words)
-        whole = [b"".join(map(self.a_bytes.__getitem__, x)) == b"".join(map(self.b_bytes.__getitem__, y)) == w for w, x, y in zip(words, a, b)]
+        whole = self._spelt(words, a, b)
         size = np.array([len(w) if ok else 0 for w, ok in zip(words, whole)])
         ids_a, ids_b = (np.fromiter(chain.from_iterable(x for x, ok in zip(ids, whole) if ok), np.int64) for ids in (a, b))
         tokens = Tokens(ids_a, np.append(0, np.cumsum(self.a_size[ids_a])), ids_b, np.append(0, np.cumsum(self.b_size[ids_b])))
-        ends = np.intersect1d(tokens.a_at, tokens.b_at, assume_unique=True)
-        groups, links, offsets = link_tokens(tokens, ends)
-        edges = np.append(0, np.cumsum(size))
-        group_edges, link_edges = np.searchsorted(ends, edges).tolist(), np.searchsorted(offsets, edges)
-        self.links += np.split(links, link_edges[1:-1])
-        self.texts += [";".join(groups[i:j]) for i, j in zip(group_edges, group_edges[1:])]
-        self.counts = np.vstack([self.counts, np.column_stack([[len(x) if ok else -1 for x, ok in zip(a, whole)], list(map(len, b)), np.diff(group_edges), np.diff(link_edges)])])
+        ends, edges = common_ends(tokens), np.append(0, np.cumsum(size))
+        links, offsets = link_tokens(tokens)
+        link_edges = np.searchsorted(offsets, edges)
+        cuts = link_edges.tolist()
+        self.links += [links[i:j] for i, j in zip(cuts, cuts[1:])]
+        self.texts += written_groups(tokens, ends, edges)
+        self.counts = np.vstack([self.counts, np.column_stack([[len(x) if ok else -1 for x, ok in zip(a, whole)], list(map(len, b)), np.diff(np.searchsorted(ends, edges)), np.diff(link_edges)])])
         self.slots.update(zip(words, range(len(self.slots), len(self.slots) + len(words))))
 
     def words(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -209,7 +238,10 @@ class TokenizerPair:
         data, rows = column_bytes(column)
         spaced = np.insert(data, rows[:-1], 0x20)
         rows = rows + np.arange(len(rows))
-        starts = np.union1d(word_starts(spaced), rows[:-1]) if len(spaced) else _NOTHING
+        is_start = np.zeros(len(spaced), bool)
+        is_start[word_starts(spaced)] = True
+        is_start[rows[:-1]] = True
+        starts = np.flatnonzero(is_start)
         words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(np.append(starts, len(spaced)).astype(np.int64)), pa.py_buffer(spaced)])
         coded = words.dictionary_encode()
         known = coded.dictionary.to_pylist()
