@@ -25,6 +25,8 @@ from .tokens import END_ID, TextEncoder
 
 WINDOWS = (512, 1024, 2048, 4096)
 STEP_TOKENS = 1 << 17
+#: Text encoded at once; larger slices take more memory and less time.
+SLICE_BYTES = 2 << 20
 #: ``nth`` counts a task's sequences of one length.
 PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, window int, nth long"
 #: Sequence ids hold the task's number above these bits.
@@ -123,7 +125,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, windows: tuple[int, ...] =
 
         row = 0
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 ids, rows = encoder.encode(part.column(1))
                 ids = ids.astype("<u4")
                 for k, doc in enumerate(part.column(0).to_pylist()):
