@@ -89,17 +89,11 @@ def chronological_split(features: DataFrame, blk: DataFrame) -> DataFrame:
                     start.alias("start_price"), actual.alias("actual_price"))
 
 
-def training_rows(features: DataFrame, st: DataFrame) -> DataFrame:
-    """Feature rows of each stage's training part (positions < train_len)."""
-    j = features.join(st.select("symbol", "mode", "horizon_id", "stage", "H", "train_len"),
-                      ["symbol", "mode"])
-    return j.filter(F.col("pos") < F.col("train_len"))
-
-
 def drift_fit(features: DataFrame, st: DataFrame) -> DataFrame:
-    """Mean training log return per (symbol, horizon, stage)."""
-    tr = training_rows(features.select("symbol", "mode", "pos", "log_return"), st)
-    return tr.groupBy("symbol", "horizon_id", "stage", "H").agg(F.avg("log_return").alias("mu"))
+    """Mean training log return per (symbol, horizon, stage): the running mean at the last training row."""
+    so_far = Window.partitionBy("symbol", "mode").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    means = features.select("symbol", "mode", (F.col("pos") + 1).cast("long").alias("train_len"), F.avg("log_return").over(so_far).alias("mu"))
+    return st.select("symbol", "mode", "horizon_id", "stage", "H", "train_len").join(means, ["symbol", "mode", "train_len"]).drop("mode", "train_len")
 
 
 def drift_forecast(fit: DataFrame) -> DataFrame:

@@ -51,41 +51,58 @@ def _sym_from_upper(vals, k: int) -> np.ndarray:
 AR1_Z = ["one", *FEATURES, "log_return"]
 
 
-def ar1_sums(features: DataFrame, st: DataFrame) -> DataFrame:
-    """Per (symbol, horizon, stage): G0, G1, the first and last z rows.
+def training_sums(features: DataFrame, st: DataFrame) -> DataFrame:
+    """Cross-product sums of every training extent (symbol, mode, train_len) of ``st``.
 
-    Lagged z comes from one window pass per (symbol, mode) before the
-    horizon/stage fan-out; the fan-out is a broadcast join and the sums a
-    partial (map-side) aggregation.
+    One window pass keeps running sums along each series, so an extent's sums
+    stand on its last row and those of its cross-validation blocks on the last
+    rows of the blocks. No row is copied per horizon or stage, and extents
+    that several of them share are fitted once.
+
+    ``ends`` holds the running design sums at the ends of the four blocks: with
+    n design rows and m = n div 4, block 3, 2 and 1 are the last m rows each
+    and block 0 is the rest. Fold k fits on blocks 0..k and scores block k + 1.
     """
-    w = Window.partitionBy("symbol", "mode").orderBy("pos")
-    f = features.select("symbol", "mode", "pos", F.lit(1.0).alias("one"),
+    series = Window.partitionBy("symbol", "mode")
+    order = series.orderBy("pos")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    f = features.select("symbol", "mode", "pos", F.lit(1.0).alias("one"), "log_return",
                         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in FEATURES],
-                        "log_return",
-                        *[F.count(F.col(c)).over(Window.partitionBy("symbol", "mode")).alias(f"_has_{c}")
-                          for c in FEATURES])
-    f = f.select("*", *[F.lag(c).over(w).alias(f"_p_{c}") for c in AR1_Z])
-    j = f.join(st.select("symbol", "mode", "horizon_id", "stage", "H", "train_len"), ["symbol", "mode"])
-    j = j.filter(F.col("pos") < F.col("train_len"))
-    k = len(AR1_Z)
-    g0 = [F.sum(F.col(AR1_Z[a]) * F.col(AR1_Z[b])) for a, b in _upper_pairs(k)]
-    g1 = [F.sum(F.when(F.col("pos") >= 1, F.col(AR1_Z[a]) * F.col(f"_p_{AR1_Z[b]}")))
-          for a in range(k) for b in range(k)]
-    zrow = F.array(*[F.col(c) for c in AR1_Z])
-    return j.groupBy("symbol", "horizon_id", "stage", "H").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.array(*g0).alias("g0"),
-        F.array(*[F.coalesce(x, F.lit(0.0)) for x in g1]).alias("g1"),
-        F.min_by(zrow, "pos").alias("z_first"),
-        F.max_by(zrow, "pos").alias("z_last"),
-        F.array(*[F.first(F.col(f"_has_{c}") > 0) for c in FEATURES]).alias("present"),
-    )
+                        *[F.lag("log_return", i).over(order).alias(f"lag_{i}") for i in range(1, LAGS + 1)],
+                        F.array(*[F.count(c).over(series) > 0 for c in FEATURES]).alias("present"),
+                        F.array(*[F.col(c).isNotNull() for c in FEATURES]).alias("fpresent"))
+    f = f.select("*", *[F.lag(c).over(order).alias(f"_p_{c}") for c in AR1_Z])
+
+    def products(left, right, pairs, first):
+        return F.array(*[F.coalesce(F.sum(F.when(F.col("pos") >= first, F.col(left[a]) * F.col(right[b]))).over(so_far), F.lit(0.0)) for a, b in pairs])
+
+    k, before = len(AR1_Z), [f"_p_{c}" for c in AR1_Z]
+    design = ["one", *LIN_X, "log_return"]
+    z = F.array(*AR1_Z)
+    run = f.select("symbol", "mode", "pos", "present", "fpresent", z.alias("z_last"), F.first(z).over(so_far).alias("z_first"),
+                   products(AR1_Z, AR1_Z, _upper_pairs(k), 0).alias("g0"),
+                   products(AR1_Z, before, [(a, b) for a in range(k) for b in range(k)], 1).alias("g1"),
+                   products(design, design, _upper_pairs(len(design)), LAGS).alias("gram"))
+    extents = st.select("symbol", "mode", "train_len").distinct()
+    m = F.floor(F.greatest(F.col("train_len") - LAGS, F.lit(0)) / 4)
+    ends = extents.select("*", F.posexplode(F.array(*[F.col("train_len") - 1 - k * m for k in (3, 2, 1, 0)])).alias("block", "pos"))
+    asked = ends.groupBy("symbol", "mode").agg(F.collect_set("pos").alias("asked"))
+    run = run.join(asked, ["symbol", "mode"]).where(F.array_contains("asked", F.col("pos").cast("long"))).drop("asked")
+    last = F.struct("z_first", "z_last", "g0", "g1", "present", "fpresent")
+    return (ends.join(run.withColumn("pos", F.col("pos").cast("long")), ["symbol", "mode", "pos"]).groupBy("symbol", "mode", "train_len")
+            .agg(F.array_sort(F.collect_list(F.struct("block", "gram"))).alias("ends"), F.max(F.when(F.col("block") == 3, last)).alias("last"))
+            .select("symbol", "mode", "train_len", "ends", "last.*"))
+
+
+def by_stage(fits: DataFrame, st: DataFrame) -> DataFrame:
+    """Fits of training extents given to every horizon and stage that trains on them."""
+    return st.select("symbol", "mode", "horizon_id", "stage", "train_len").join(fits, ["symbol", "mode", "train_len"]).drop("mode", "train_len")
 
 
 AR1_SCHEMA = T.StructType([
     T.StructField("symbol", T.StringType()),
-    T.StructField("horizon_id", T.LongType()),
-    T.StructField("stage", T.StringType()),
+    T.StructField("mode", T.StringType()),
+    T.StructField("train_len", T.LongType()),
     T.StructField("c", T.DoubleType()),
     T.StructField("phi", T.DoubleType()),
     T.StructField("beta", T.ArrayType(T.DoubleType())),
@@ -129,6 +146,13 @@ def _ar1_solve(n, g0, g1, z0, zl, present, min_rows_with_features=10):
     i = int(np.nanargmin(vals))
     lo = np.arctanh(grid[max(i - 1, 0)])
     hi = np.arctanh(grid[min(i + 1, len(grid) - 1)])
+    # A best point on the edge: move outwards while the likelihood grows; tanh reaches 1 in double precision at 19.
+    while i == 0 and lo > -18 and negll(np.tanh(lo - 0.5)) <= negll(np.tanh(lo)):
+        lo, hi = lo - 0.5, lo
+    while i == len(grid) - 1 and hi < 18 and negll(np.tanh(hi + 0.5)) <= negll(np.tanh(hi)):
+        lo, hi = hi, hi + 0.5
+    if i in (0, len(grid) - 1):
+        lo, hi = lo - 0.5, hi + 0.5
     # Golden-section refinement in atanh(phi).
     gr = (np.sqrt(5) - 1) / 2
     a, b = lo, hi
@@ -162,24 +186,28 @@ def _ar1_batches(batches):
         for r in pdf.itertuples(index=False):
             res = None
             try:
-                res = _ar1_solve(r.n, r.g0, r.g1, r.z_first, r.z_last, list(r.present))
+                res = _ar1_solve(r.train_len, r.g0, r.g1, r.z_first, r.z_last, list(r.present))
             except (np.linalg.LinAlgError, ValueError, FloatingPointError):
                 res = None
             if res is None:
-                rows.append((r.symbol, r.horizon_id, r.stage, None, None, None, None, None, "failed"))
+                rows.append((r.symbol, r.mode, r.train_len, None, None, None, None, None, "failed"))
             else:
                 c, phi, beta, s2, u = res
-                rows.append((r.symbol, r.horizon_id, r.stage, c, phi, beta, s2, u, "ok"))
+                rows.append((r.symbol, r.mode, r.train_len, c, phi, beta, s2, u, "ok"))
         yield pd.DataFrame(rows, columns=[f.name for f in AR1_SCHEMA.fields])
 
 
-def ar1_fit(features: DataFrame, st: DataFrame) -> DataFrame:
-    """Exact-likelihood AR(1)-error regression per (symbol, horizon, stage)."""
-    sums = ar1_sums(features, st)
-    # Spread the small but CPU-bound solves over tasks; AQE would otherwise
-    # coalesce the tiny aggregate into a single partition.
-    sums = sums.repartition(sums.sparkSession.sparkContext.defaultParallelism, "symbol", "horizon_id", "stage")
-    return sums.mapInPandas(_ar1_batches, AR1_SCHEMA)
+def _spread(sums: DataFrame) -> DataFrame:
+    """One small solve per row: as many tasks as there are cores or, with more rows, shuffle partitions."""
+    context = sums.sparkSession.sparkContext
+    parts = max(context.defaultParallelism, int(sums.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return sums.repartition(parts, "symbol", "mode", "train_len")
+
+
+def ar1_fit(sums: DataFrame, st: DataFrame) -> DataFrame:
+    """Exact-likelihood AR(1)-error regression per (symbol, horizon, stage), from ``training_sums``."""
+    rows = _spread(sums.select("symbol", "mode", "train_len", "g0", "g1", "z_first", "z_last", "present"))
+    return by_stage(rows.mapInPandas(_ar1_batches, AR1_SCHEMA), st)
 
 
 def ar1_forecast(fit: DataFrame, exog: DataFrame, st: DataFrame) -> DataFrame:
@@ -212,27 +240,6 @@ def design_rows(features: DataFrame) -> DataFrame:
             .filter(F.col("pos") >= LAGS))
 
 
-def cv_blocks(design: DataFrame, st: DataFrame, eligibility: DataFrame) -> DataFrame:
-    """Training design rows of every stage of linear-eligible pairs, with CV block ids.
-
-    With n training rows and m = n div 4, block b in 0..3 holds the rows with
-    index in [n - (4 - b) m, n - (3 - b) m), block 0 also taking the first
-    n - 4m rows. Fold k fits on blocks 0..k and scores block k + 1.
-    """
-    ok = eligibility.filter(F.col("linear_ok")).select("symbol", "horizon_id")
-    s = (st.join(ok, ["symbol", "horizon_id"], "left_semi")
-         .select("symbol", "mode", "horizon_id", "stage", "H", "train_len"))
-    j = design.join(s, ["symbol", "mode"]).filter(F.col("pos") < F.col("train_len"))
-    w = Window.partitionBy("symbol", "mode", "horizon_id", "stage")
-    j = j.withColumn("idx", F.row_number().over(w.orderBy("pos")) - 1)
-    j = j.withColumn("n", F.count(F.lit(1)).over(w))
-    m = F.floor(F.col("n") / 4)
-    block = (F.when(F.col("idx") < F.col("n") - 3 * m, 0)
-             .when(F.col("idx") < F.col("n") - 2 * m, 1)
-             .when(F.col("idx") < F.col("n") - m, 2).otherwise(3))
-    return j.withColumn("block", block.cast("int"))
-
-
 def time_series_cv_folds(design: DataFrame, st: DataFrame) -> DataFrame:
     """Fold extents over each validation/test stage's training design rows."""
     s = (st.filter(F.col("stage") != "final")
@@ -260,30 +267,6 @@ def time_series_cv_folds(design: DataFrame, st: DataFrame) -> DataFrame:
     )
 
 
-def block_sums(blocked: DataFrame) -> DataFrame:
-    """Per (symbol, horizon, stage): Gram sums of each CV block plus the last row.
-
-    The last training row carries the state a recursive forecast starts
-    from: its target and first four lags become the next step's lags, its
-    features the held-constant future features.
-    """
-    z = [F.lit(1.0)] + [F.coalesce(F.col(c), F.lit(0.0)) for c in LIN_X] + [F.col("target")]
-    b = blocked.select("symbol", "horizon_id", "stage", "mode", "H", "block", "pos",
-                       F.array(*z).alias("z"),
-                       F.array(*[F.col(c).isNotNull() for c in FEATURES]).alias("fpresent"))
-    k = len(LIN_Z)
-    sums = [F.sum(F.col("z")[a] * F.col("z")[c]) for a, c in _upper_pairs(k)]
-    per_block = b.groupBy("symbol", "horizon_id", "stage", "mode", "H", "block").agg(
-        F.count(F.lit(1)).alias("rows"), F.array(*sums).alias("gram"),
-        F.max_by("z", "pos").alias("z_last"), F.max("pos").alias("last_pos"),
-        F.max_by("fpresent", "pos").alias("fpresent"))
-    return per_block.groupBy("symbol", "horizon_id", "stage", "mode", "H").agg(
-        F.sort_array(F.collect_list(F.struct("block", "rows", "gram"))).alias("blocks"),
-        F.max_by("z_last", "last_pos").alias("z_last"),
-        F.max_by("fpresent", "last_pos").alias("fpresent"),
-    )
-
-
 def _ridge(G, alpha):
     """Minimise SSE + alpha |w|^2 with a free intercept, from z = (1, x, y) sums."""
     n = G[0, 0]
@@ -364,8 +347,8 @@ def _reduce(G, present):
 
 LINEAR_SCHEMA = T.StructType([
     T.StructField("symbol", T.StringType()),
-    T.StructField("horizon_id", T.LongType()),
-    T.StructField("stage", T.StringType()),
+    T.StructField("mode", T.StringType()),
+    T.StructField("train_len", T.LongType()),
     T.StructField("model", T.StringType()),
     T.StructField("alpha", T.DoubleType()),
     T.StructField("l1_ratio", T.DoubleType()),
@@ -412,30 +395,27 @@ def _linear_batches(batches):
         rows = []
         for r in pdf.itertuples(index=False):
             present = list(r.fpresent)
-            blocks = sorted(r.blocks, key=lambda b: b["block"])
-            if len(blocks) != 4 or any(b["rows"] == 0 for b in blocks):
+            grams = np.diff([_reduce(_sym_from_upper(end["gram"], k), present) for end in r.ends], axis=0, prepend=0)
+            if any(g[0, 0] == 0 for g in grams):
                 continue
-            grams = [_reduce(_sym_from_upper(b["gram"], k), present) for b in blocks]
             for family in ("ridge", "lasso", "elasticnet"):
                 try:
                     a, rho, b0, w, full, mse = _fit_family(grams, present, family)
                 except (np.linalg.LinAlgError, ValueError, FloatingPointError):
                     continue
-                rows.append((r.symbol, r.horizon_id, r.stage, family, a, rho, b0, w, full, mse))
+                rows.append((r.symbol, r.mode, r.train_len, family, a, rho, b0, w, full, mse))
         yield pd.DataFrame(rows, columns=cols)
 
 
-def linear_fits(features: DataFrame, st: DataFrame, eligibility: DataFrame) -> DataFrame:
-    """Ridge, lasso and elastic-net fits for every eligible (symbol, horizon, stage).
+def linear_fits(sums: DataFrame, st: DataFrame, eligibility: DataFrame) -> DataFrame:
+    """Ridge, lasso and elastic-net fits for every eligible (symbol, horizon, stage), from ``training_sums``.
 
     The final stage (all returns) is cross-validated and refitted the same
     way on all design rows.
     """
-    design = design_rows(features)
-    sums = block_sums(cv_blocks(design, st, eligibility))
-    # One group per row: spread the (CPU-heavy, tiny) solves over tasks.
-    sums = sums.repartition(sums.sparkSession.sparkContext.defaultParallelism, "symbol", "horizon_id", "stage")
-    return sums.mapInPandas(_linear_batches, LINEAR_SCHEMA)
+    eligible = st.join(eligibility.filter(F.col("linear_ok")).select("symbol", "horizon_id"), ["symbol", "horizon_id"], "left_semi")
+    rows = sums.select("symbol", "mode", "train_len", "ends", "fpresent").join(eligible.select("symbol", "mode", "train_len").distinct(), ["symbol", "mode", "train_len"])
+    return by_stage(_spread(rows).mapInPandas(_linear_batches, LINEAR_SCHEMA), eligible)
 
 
 def linear_forecast(fits: DataFrame, features: DataFrame, st: DataFrame) -> DataFrame:

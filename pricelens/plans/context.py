@@ -141,9 +141,13 @@ class Tables:
     def future_exog(self) -> DataFrame:
         return bt.future_exog(self.features, self.stages)
 
+    @cached_property
+    def training_sums(self) -> DataFrame:
+        return cut_lineage(ln.training_sums(self.features, self.stages))
+
     @cached_property
     def ar1_fit(self) -> DataFrame:
-        return cut_lineage(ln.ar1_fit(self.features, self.stages))
+        return cut_lineage(ln.ar1_fit(self.training_sums, self.stages))
 
     @cached_property
     def ar1_forecast(self) -> DataFrame:
@@ -151,7 +155,7 @@ class Tables:
 
     @cached_property
     def linear_fits(self) -> DataFrame:
-        return cut_lineage(ln.linear_fits(self.features, self.stages, self.eligibility))
+        return cut_lineage(ln.linear_fits(self.training_sums, self.stages, self.eligibility))
 
     @cached_property
     def linear_forecast(self) -> DataFrame:

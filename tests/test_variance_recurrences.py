@@ -30,7 +30,7 @@ def test_variance_paths_equal_a_loop(spark, alpha, beta):
     grid = spark.createDataFrame([(1, 504)], "horizon_id long, invested_days int")
     fit = spark.createDataFrame([("S", "ok", 0.4, alpha, beta, 0.0, 2.5)], "symbol string, status string, omega double, alpha double, beta double, gamma double, last_var double")
     mean = spark.createDataFrame([("S", 2.0)], "symbol string, variance double")
-    got = {(x.scenario, x.day): x.variance for x in rk.variance_scenarios(fit, mean, runs, grid).collect()}
+    got = {(x.scenario, x.day): x.variance for x in rk.variance_scenarios(runs, fit, mean, grid).collect()}
     keys = spark.range(2).select(F.col("id").cast("int").alias("s"), F.explode(F.sequence(F.lit(1), F.lit(504))).alias("d"))
     z = {(x.s, x.d): x.z for x in keys.select("s", "d", keyed_normal(F.lit(7).cast("long"), F.lit("S"), F.col("s"), F.col("d")).alias("z")).collect()}
     for s in (0, 1):
