@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators import backtest as bt
 from ..operators import linear as ln
+from ..operators import track_record as tr
 from .context import Tables
 
 
@@ -57,22 +58,41 @@ def run_linear_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return Tables(spark, base_dir).linear_forecast
 
 
+def run_auto_arima_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Tables(spark, base_dir).arima_fit
+
+
+def run_arima_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Tables(spark, base_dir).arima_forecast
+
+
 def run_compound_prices(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Tables(spark, base_dir).prices
+    t = Tables(spark, base_dir)
+    return bt.compound_prices(t.regression_forecasts, t.starts)
 
 
 def run_forecast_errors(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Tables(spark, base_dir).errors
+    t = Tables(spark, base_dir)
+    return bt.forecast_errors(bt.compound_prices(t.regression_forecasts, t.starts), bt.scored_prices(t.split))
 
 
 def run_validation_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validation-block errors of every model that fitted, after the MAPE guard."""
-    return Tables(spark, base_dir).guarded.filter(F.col("split") == "validation")
+    """Validation-block errors of every model that fitted."""
+    return Tables(spark, base_dir).errors.filter(F.col("split") == "validation")
 
 
 def run_test_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test-block errors of every model refitted on train plus validation."""
-    return Tables(spark, base_dir).guarded.filter(F.col("split") == "test")
+    return Tables(spark, base_dir).errors.filter(F.col("split") == "test")
+
+
+def run_rolling_origin_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Tables(spark, base_dir).rolling_origin_backtest()
+
+
+def run_model_league_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return tr.model_league_table(bt.model_comparison(t.guarded, t.best), t.vol_errors, t.grid)
 
 
 def run_drift_backtest(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,12 +10,15 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..operators import arima as ar
 from ..operators import backtest as bt
 from ..operators import horizons as hz
 from ..operators import linear as ln
 from ..operators import profile as pf
 from ..operators import risk as rk
+from ..operators import track_record as tr
 from ..operators import volatility as vo
 from ..operators import series as se
 from ..sources import bars as sb
@@ -165,10 +168,34 @@ class Tables:
     def starts(self) -> DataFrame:
         return bt.start_prices(self.split, self.stages, self.series)
 
+    @cached_property
+    def arima_fit(self) -> DataFrame:
+        return cut_lineage(ar.auto_arima_fit(self.features, self.stages))
+
+    @cached_property
+    def arima_forecast(self) -> DataFrame:
+        return ar.arima_forecast(self.arima_fit, self.features, self.stages)
+
+    @cached_property
+    def regression_forecasts(self) -> DataFrame:
+        """Forecast log returns of drift and the regressions, all stages."""
+        return self.drift_forecast.unionByName(self.ar1_forecast).unionByName(self.linear_forecast)
+
     @cached_property
     def model_forecasts(self) -> DataFrame:
         """Every model's forecast log returns, all stages."""
-        return cut_lineage(self.drift_forecast.unionByName(self.ar1_forecast).unionByName(self.linear_forecast))
+        return cut_lineage(self.regression_forecasts.unionByName(self.arima_forecast))
+
+    def rolling_origin_backtest(self) -> DataFrame:
+        """All return models refitted at every past origin."""
+        st = cut_lineage(tr.rolling_origins(self.blocks))
+        sums = cut_lineage(ln.training_sums(self.features, st))
+        # A pair's linear models need 30 design rows in its validation stage, and so does every older origin.
+        fits = cut_lineage(ln.linear_fits(sums, st.where(F.col("train_len") >= 30 + ln.LAGS), self.eligibility))
+        ar1 = ln.ar1_forecast(cut_lineage(ln.ar1_fit(sums, st)), bt.future_exog(self.features, st), st)
+        forecasts = (bt.drift_forecast(bt.drift_fit(self.features, st)).unionByName(ar1).unionByName(ln.linear_forecast(fits, self.features, st))
+                     .unionByName(ar.arima_forecast(cut_lineage(ar.auto_arima_fit(self.features, st)), self.features, st)))
+        return tr.rolling_origin_backtest(forecasts, self.features, st)
 
     @cached_property
     def prices(self) -> DataFrame:
