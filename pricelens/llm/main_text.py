@@ -100,6 +100,13 @@ class BlockReader(HTMLParser):
                 self.end_block()
             del self.open[depth:]
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """A malformed declaration is a comment up to its first ``>``, as in browsers."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.rawdata.find(">", i) + 1 or -1
+
     def handle_data(self, data: str) -> None:
         if not self._skipping():
             self.text.append(data)
@@ -142,7 +149,8 @@ def main_text(html: str | None, sigma: float = 1.0, threshold: float = 1.0) -> s
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars (code points) for every row of ``pages``.
 
-    Null or empty html, and pages without article text, give an empty text.
+    Null or empty html, and pages without article text, give an empty text;
+    malformed declarations are passed over.
     Repeated rows stay; other columns are not read.
     """
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

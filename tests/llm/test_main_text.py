@@ -39,3 +39,9 @@ def test_odd_pages(spark):
     got = {r.page_id: r for r in extract_main_text(spark.createDataFrame([(*p, "x") for p in pages], "page_id long, url string, html string, text string")).collect()}
     assert {i: got[i].text for i in (1, 2, 3, 4, 5, None)} == {1: "", 2: "", 3: "", 4: "just text", 5: "never closed &", None: "deep text"}
     assert got[7].n_chars == len(got[7].text) == 5 * 300_000 - 1
+
+
+def test_malformed_declarations_are_passed_over():
+    body = "A long enough sentence of the article, in one paragraph. " * 3
+    for odd in ("<![foo bar]>", "<![ ]>", "<![%x;[", "<!>", "<!x y>", "<![if IE]>", "<![CDATA[x]]>", "<![foo"):
+        assert body.strip() in main_text(f"<html><body><article><p>{body}</p>{odd}</article></body></html>")
