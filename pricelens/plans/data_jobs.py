@@ -6,6 +6,8 @@ Each job takes (spark, base_dir), where base_dir holds the input tables as
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import horizons as hz
@@ -13,10 +15,12 @@ from ..operators import series as se
 from ..sources import bars as sb
 from ..sources.wide import unpivot_wide_bars
 from .context import Tables
+from .output import output_root
 
 
 def run_ingest_bar_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Tables(spark, base_dir).bars
+    t = Tables(spark, base_dir)
+    return sb.store_ingested_bars(t.read("price_bars"), t.snapshots, output_root(spark, f"ingested_{uuid.uuid4().hex}"))
 
 
 def run_current_bars(spark: SparkSession, base_dir: str) -> DataFrame:

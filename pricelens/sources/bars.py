@@ -180,6 +180,21 @@ def write_bars(bars: DataFrame, path: str, mode: str = "overwrite") -> None:
      .write.mode(mode).partitionBy("symbol").parquet(path))
 
 
+def store_ingested_bars(price_bars: DataFrame, bar_snapshots: DataFrame, root: str) -> DataFrame:
+    """Write the parsed feed by symbol and, beside it, the lines whose date does not parse, into a new folder.
+
+    ``root``/bars and ``root``/quarantine together hold every distinct line.
+    A symbol's deliveries are spread over a few files, as one may have been
+    delivered thousands of times. Returns the stored bars.
+    """
+    bars = ingest_bar_snapshots(price_bars, bar_snapshots)
+    spread = F.pmod(F.xxhash64("snapshot_id"), F.lit(8))
+    bars.repartition("symbol", spread).sortWithinPartitions("symbol", "date").write.partitionBy("symbol").parquet(f"{root}/bars")
+    quarantined_lines(price_bars).write.parquet(f"{root}/quarantine")
+    # The stated schema keeps symbols of digits as text.
+    return bars.sparkSession.read.schema(bars.schema).parquet(f"{root}/bars").select(bars.columns)
+
+
 def merge_current_bars(spark: SparkSession, current: DataFrame, root: str) -> DataFrame:
     """Merge freshly computed current bars into the stored bars table.
 
