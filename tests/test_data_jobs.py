@@ -1,11 +1,15 @@
 """Bar-feed jobs against their DuckDB reference SQL, on sf0.01 and the odd tables."""
 
 import os
+import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricelens.plans import data_jobs as dj
 from pricelens.plans import data_sql as q
+from pricelens.plans.context import Tables
+from pricelens.sources import bars as sb
 from tests.conftest import data_root
 from tests.oracle import check
 
@@ -43,3 +47,15 @@ CASES = [
 def test_against_reference_sql(spark, job, sql, keys, scale):
     base = os.path.join(data_root(), scale)
     check(job(spark, base), base, sql, keys)
+
+
+def test_stored_bars_and_quarantine_hold_every_line(spark):
+    t = Tables(spark, os.path.join(data_root(), "odd"))
+    # Two made-up lines: a total and a date that doesn't exist.
+    odd = t.read("price_bars").limit(2).withColumn("bar_time", F.when(F.monotonically_increasing_id() % 2 == 0, "Total").otherwise("2024-02-31"))
+    lines = t.read("price_bars").union(odd)
+    root = tempfile.mkdtemp(prefix="ingested-") + "/run"
+    bars = sb.store_ingested_bars(lines, t.snapshots, root)
+    bad = spark.read.parquet(f"{root}/quarantine")
+    assert bars.count() + bad.count() == lines.distinct().count() and bad.count() >= 1
+    assert {r.symbol for r in bars.select("symbol").distinct().collect()} == {r.symbol for r in t.bars.select("symbol").distinct().collect()}

@@ -149,3 +149,15 @@ def test_origin_refits_match_cold_fits():
         assert abs(warm[i][-1] - cold[-1]) < 1e-5
         assert np.allclose(warm[i][:6], cold[:6], rtol=1e-3, atol=1e-4)
     assert abs(lock[0][-1] - warm[0][-1]) < 1e-5 and abs(lock[1][-1] - warm[-1][-1]) < 1e-5
+
+
+def test_ar1_search_has_no_bound_short_of_one():
+    """A random walk around a steep start: the likelihood peaks beyond 0.9994."""
+    r = np.cumsum(np.random.default_rng(9).normal(size=20_000)) * 0.01 + 50
+    z = np.column_stack([np.ones(len(r)), np.zeros((len(r), 4)), r])
+    upper = (z.T @ z)[np.triu_indices(6)]
+    fit = ln._ar1_solve(len(r), upper, (z[1:].T @ z[:-1]).ravel(), z[0], z[-1], [False] * 4)
+    phi = fit[1]
+    best = _ar1_direct_negll(r, None, phi)[0]
+    assert 0.9994 < phi < 1
+    assert all(best <= _ar1_direct_negll(r, None, 1 - (1 - phi) * f)[0] + 1e-6 for f in (0.25, 0.8, 1.25, 4))
