@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,6 +39,14 @@ _FRAGMENT = pa.schema([("row", pa.int64()), ("part", pa.int32()), ("doc_id", pa.
 _RESULT = pa.schema([*_TEXT, ("n_best", pa.int64()), ("count_sum", pa.int64())])
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    return zstandard.compress(numbers.astype("<i4").tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), "<i4")
+
+
 def _run(number: int, texts: list[dict], words: np.ndarray, text_ends: np.ndarray, links: list[np.ndarray]) -> dict:
     """A run's row: ``words`` are its texts' words by number, ``links`` each word's linked pairs."""
     sizes = np.array([len(x) for x in links], np.int64)
@@ -45,8 +54,7 @@ def _run(number: int, texts: list[dict], words: np.ndarray, text_ends: np.ndarra
     pairs, which = np.unique(flat, return_inverse=True)
     times = np.repeat(np.bincount(words, minlength=len(links)), sizes)
     totals = np.bincount(which, times, len(pairs)).astype(np.int64)
-    return {"run": number, "texts": texts, "words": words.astype("<i4").tobytes(), "text_ends": text_ends.astype("<i8").tobytes(), "links": which.astype("<i4").tobytes(),
-            "word_ends": np.cumsum(sizes).astype("<i8").tobytes(), "pairs": pairs, "totals": totals}
+    return {"run": number, "texts": texts, "words": _packed(words), "text_ends": _packed(text_ends), "links": _packed(which), "word_ends": _packed(np.cumsum(sizes)), "pairs": pairs, "totals": totals}
 
 
 def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -129,8 +137,7 @@ def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for k in range(batch.num_rows):
             row = {c: batch.column(c)[k] for c in batch.schema.names}
-            words, links = (np.frombuffer(row[c].as_py(), "<i4") for c in ("words", "links"))
-            text_ends, word_ends = (np.frombuffer(row[c].as_py(), "<i8") for c in ("text_ends", "word_ends"))
+            words, links, text_ends, word_ends = (_unpacked(row[c].as_py()) for c in ("words", "links", "text_ends", "word_ends"))
             found = row["found"].values
             values = np.zeros((0 if found is None else len(found), 2), np.int64)
             if len(values):
