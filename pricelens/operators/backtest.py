@@ -238,7 +238,8 @@ def write_model_comparison(comparison: DataFrame, path: str) -> DataFrame:
     (out.repartition("symbol").sortWithinPartitions("horizon_id", "split", "rank")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("symbol").parquet(path))
-    return out.sparkSession.read.parquet(path)
+    # The stated schema keeps symbols of digits as text, and an empty table readable.
+    return out.sparkSession.read.schema(out.schema).parquet(path).select(out.columns)
 
 
 def long_horizon_override(best: DataFrame, grid: DataFrame) -> DataFrame:

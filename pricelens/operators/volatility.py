@@ -196,7 +196,7 @@ def garch_variance_path(fit: DataFrame, pr: DataFrame, grid: DataFrame) -> DataF
             | (F.max(F.abs(F.col("raw") - F.col("v1"))).over(wp) <= 1e-5 * F.abs(F.col("v1"))))
     pr_ok = (F.col("p") > 0) & (F.col("p") < 1)
     p_rep = F.when(pr_ok, F.col("p")).otherwise(F.lit(0.95))
-    u = F.when(pr_ok, F.col("omega") / (F.lit(1.0) - F.col("p"))).otherwise(F.col("roll_mean"))
+    u = F.when(F.col("p") < 1, F.col("omega") / (F.lit(1.0) - F.col("p"))).otherwise(F.col("roll_mean"))
     repaired = u + (F.col("last_var") - u) * F.pow(p_rep, km1)
     j = j.withColumn("v", F.when(flat, repaired).otherwise(F.col("raw")))
     j = j.withColumn("v", F.when((~F.isnan("v")) & (F.abs("v") != F.lit(float("inf"))), F.col("v")))
