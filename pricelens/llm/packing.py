@@ -27,6 +27,8 @@ WINDOWS = (512, 1024, 2048, 4096)
 STEP_TOKENS = 1 << 17
 #: Text encoded at once; larger slices take more memory and less time.
 SLICE_BYTES = 2 << 20
+#: Memory of a worker for words that it has encoded before.
+KEPT_BYTES = 64 << 20
 #: ``nth`` counts a task's sequences of one length.
 PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, window int, nth long"
 #: Sequence ids hold the task's number above these bits.
@@ -99,7 +101,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, windows: tuple[int, ...] =
     the last group of a length may be smaller.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = TextEncoder.shared(vocabulary, end_id), Packer(windows)
+        encoder, packer = TextEncoder.shared(vocabulary, end_id, KEPT_BYTES), Packer(windows)
         task = TaskContext.get().partitionId()
         ids_of: dict[int, list] = {}  # row number -> [doc_id, ids, tokens not yet placed]
         made, number, counts = [], 0, Counter()

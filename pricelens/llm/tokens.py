@@ -17,8 +17,10 @@ import pyarrow.compute as pc
 
 from .text import column_bytes
 
-#: Pieces kept between batches; beyond it the store starts afresh.
-KEPT_PIECES = 900_000
+#: Memory for pieces kept between batches; beyond it the store starts afresh. Less memory takes more time.
+KEPT_BYTES = 192 << 20
+#: What a kept piece takes besides its characters.
+PIECE_BYTES = 200
 END_ID = 2
 
 
@@ -34,14 +36,14 @@ class TextEncoder:
     does by default. ``end_id`` follows each text.
     """
 
-    _shared: dict[tuple[str, int], "TextEncoder"] = {}
+    _shared: dict[tuple[str, int, int], "TextEncoder"] = {}
 
-    def __init__(self, path: str, end_id: int = END_ID):
+    def __init__(self, path: str, end_id: int = END_ID, kept_bytes: int = KEPT_BYTES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.end_id = end_id
+        self.end_id, self.limit = end_id, kept_bytes
         self.longest_special = max((len(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()), default=0)
         self.byte_class = np.zeros(256, np.uint8)
         self.byte_class[[b for b in range(97, 123)]] = 1
@@ -53,14 +55,16 @@ class TextEncoder:
         self._forget()
 
     @classmethod
-    def shared(cls, path: str, end_id: int = END_ID) -> "TextEncoder":
+    def shared(cls, path: str, end_id: int = END_ID, kept_bytes: int = KEPT_BYTES) -> "TextEncoder":
         """One encoder for all tasks of a Python worker."""
-        if (path, end_id) not in cls._shared:
-            cls._shared[path, end_id] = cls(path, end_id)
-        return cls._shared[path, end_id]
+        key = path, end_id, kept_bytes
+        if key not in cls._shared:
+            cls._shared[key] = cls(*key)
+        return cls._shared[key]
 
     def _forget(self) -> None:
         self.slots: dict[str, int] = {}
+        self.kept_bytes = 0
         self.ids = np.zeros(1 << 16, np.uint32)
         self.ends = np.zeros(1 << 16, np.int64)
 
@@ -84,11 +88,12 @@ class TextEncoder:
         return split.flatten(), np.asarray(split.offsets, np.int64)
 
     def _slots(self, pieces: list[str]) -> np.ndarray:
-        if len(self.slots) + len(pieces) > KEPT_PIECES:
+        if self.kept_bytes > self.limit:
             self._forget()
         slots = list(map(self.slots.get, pieces))
         new = [i for i, slot in enumerate(slots) if slot is None]
         if new:
+            self.kept_bytes += sum(len(pieces[i]) + PIECE_BYTES for i in new)
             texts = [pieces[i] for i in new]
             found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             first = len(self.slots)
