@@ -7,6 +7,7 @@ partitioned by size, and each partition keeps as many of an item's smallest
 hashes as its largest items may lack shingles, and one more: a document that
 holds enough of an item then holds one of them for certain. Documents are read
 once against this small index; every hit is verified on the full shingle set.
+An item shorter than a shingle is one shingle of its own length.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ class ItemIndex:
 
     ids: list
     sets: list[np.ndarray]
+    widths: list[int]
     percent: int
 
     def __post_init__(self) -> None:
@@ -68,18 +70,37 @@ class ItemIndex:
                 yield i, shared
 
 
+def item_shingles(items: DataFrame, words: int) -> DataFrame:
+    """item_id, width and the sorted shingle hashes of every item with words; ``width`` is below ``words`` for shorter items."""
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", 4 << 20):
+                found, rows = word_hashes(part.column(1), WHITE_OR_PUNCTUATION)
+                widths = np.minimum(np.diff(rows), words)
+                of_width = {n: shingle_hashes(found, rows, n) for n in set(widths.tolist()) if n}
+                filled = np.flatnonzero(widths)
+                sets = []
+                for i in filled.tolist():
+                    hashed, at = of_width[int(widths[i])]
+                    sets.append(np.unique(hashed[at[i]:at[i + 1]]).tobytes())
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(filled)), pa.array(widths[filled], pa.int32()), pa.array(sets, pa.binary())],
+                                                 ["item_id", "width", "shingles"])
+
+    return items.select(F.col("item_id").cast("long"), "text").mapInArrow(shingle, "item_id long, width int, shingles binary")
+
+
 def _blocks(items: DataFrame, words: int, percent: int) -> Iterator[ItemIndex]:
-    ids, sets, size = [], [], 0
-    for row in items.toLocalIterator():
-        hashed, _ = shingle_hashes(*word_hashes(pa.array([row.text]), WHITE_OR_PUNCTUATION), words)
-        if len(hashed):
-            ids.append(row.item_id)
-            sets.append(np.unique(hashed))
-            size += len(hashed)
+    """Indexes of up to BLOCK_SHINGLES each; the driver holds one block at a time."""
+    ids, sets, widths, size = [], [], set(), 0
+    for row in item_shingles(items, words).toLocalIterator():
+        ids.append(row.item_id)
+        sets.append(np.frombuffer(row.shingles, np.uint64))
+        widths.add(row.width)
+        size += len(sets[-1])
         if size >= BLOCK_SHINGLES:
-            yield ItemIndex(ids, sets, percent)
-            ids, sets, size = [], [], 0
-    yield ItemIndex(ids, sets, percent)
+            yield ItemIndex(ids, sets, sorted(widths), percent)
+            ids, sets, widths, size = [], [], set(), 0
+    yield ItemIndex(ids, sets, sorted(widths), percent)
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -88,9 +109,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, words: int = WOR
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. A document
     holds an item when it has at least ``percent`` of the item's distinct
     shingles of ``words`` words; case (A-Z), white space and punctuation
-    don't matter. An item of fewer words is found only in a document that
-    consists of it. Null and empty texts hold and match nothing; repeated
-    rows give repeated results, null ids stay null.
+    don't matter. A document holds an item of fewer words when these follow
+    each other anywhere in it; leave such items out of ``benchmark`` if they
+    are everyday phrases. Null and empty texts hold and match nothing;
+    repeated rows give repeated results, null ids stay null.
     """
     texts = docs.where("text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
@@ -98,8 +120,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, words: int = WOR
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in slices(batch, "text", 4 << 20):
-                    shingles, rows = shingle_hashes(*word_hashes(part.column(1), WHITE_OR_PUNCTUATION), words)
-                    found = [(k, i, n) for k in range(part.num_rows) for i, n in index.matches(shingles[rows[k]:rows[k + 1]])]
+                    hashed = word_hashes(part.column(1), WHITE_OR_PUNCTUATION)
+                    runs = [shingle_hashes(*hashed, n) for n in index.widths]
+                    found = [(k, i, n) for k in range(part.num_rows if runs else 0)
+                             for i, n in index.matches(np.concatenate([r[at[k]:at[k + 1]] for r, at in runs]))]
                     yield pa.RecordBatch.from_arrays([
                         part.column(0).take(pa.array([k for k, _, _ in found], pa.int64())), pa.array([index.ids[i] for _, i, _ in found], pa.int64()),
                         pa.array([n for _, _, n in found], pa.int64()), pa.array([len(index.sets[i]) for _, i, _ in found], pa.int64())],
