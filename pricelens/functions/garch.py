@@ -191,7 +191,11 @@ def fit(r: np.ndarray, student: bool = True, asym: bool = True, start=None, rest
 
 
 def fit_with_fallback(r: np.ndarray, start=None):
-    """GJR-GARCH with Student-t errors, else Gaussian GARCH(1,1); with its label."""
+    """GJR-GARCH with Student-t errors, else Gaussian GARCH(1,1); with its label.
+
+    Where neither can be fitted, as with fewer than 10 returns, the variance is
+    constant: the returns' own, with alpha, gamma and beta 0.
+    """
     res = None
     try:
         res = fit(r, True, True, start=start)
@@ -205,6 +209,10 @@ def fit_with_fallback(r: np.ndarray, start=None):
         res = None
     if res is not None:
         return "GARCH(1,1)", res
+    r = np.asarray(r, float)
+    var = float(np.var(r)) if len(r) else 0.0
+    if var > 0 and math.isfinite(var):
+        return "constant variance", (float(np.mean(r)), var, 0.0, 0.0, 0.0, None, len(r) / 2 * (math.log(2 * math.pi * var) + 1))
     return None, None
 
 

@@ -138,7 +138,7 @@ def _fit_symbol(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def garch_fit(pr: DataFrame) -> DataFrame:
-    """GJR-GARCH(1,1)-t per symbol, falling back to Gaussian GARCH(1,1)."""
+    """GJR-GARCH(1,1)-t per symbol, falling back to Gaussian GARCH(1,1), then to a constant variance."""
     data = pr.select("symbol", "pos", "r")
     data = data.repartition(data.sparkSession.sparkContext.defaultParallelism, "symbol")
     return data.groupBy("symbol").applyInPandas(_fit_symbol, GARCH_SCHEMA)

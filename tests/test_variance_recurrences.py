@@ -38,3 +38,18 @@ def test_variance_paths_equal_a_loop(spark, alpha, beta):
         for d in range(1, 505):
             h = 0.4 + (alpha * z[s, d] ** 2 + beta) * h
             assert got[s, d] == pytest.approx(h, rel=1e-9)
+
+
+def test_short_series_have_a_constant_variance(spark):
+    day = dt.date(2024, 1, 1)
+    returns = {"A": [1.0, -2.0, 4.0], "B": [0.5], "C": [0.0] * 5}
+    rows = [(s, day + dt.timedelta(days=i), i, r) for s, rs in returns.items() for i, r in enumerate(rs)]
+    pr = spark.createDataFrame(rows, "symbol string, date date, pos int, r double")
+    fit = vo.garch_fit(pr)
+    got = {r.symbol: r for r in fit.collect()}
+    a = got["A"]
+    assert (a.label, a.status, a.alpha, a.gamma, a.beta, a.nu) == ("constant variance", "ok", 0, 0, 0, None)
+    assert (a.mu, a.omega, a.last_resid, a.last_var) == pytest.approx((1, 6, 3, 6))
+    assert got["B"].status == got["C"].status == "failed"
+    grid = spark.createDataFrame([(1, 4)], "horizon_id long, invested_days int")
+    assert [r.variance for r in vo.garch_variance_path(fit, pr, grid).collect()] == pytest.approx([6] * 4)
