@@ -7,6 +7,8 @@ every result but the last, which lists the pieces of the packed sequences.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,16 +22,22 @@ from pricelens.llm.storage import stored
 from pricelens.llm.tokens import tokenizer_file
 
 
+def beside_own_columns(docs: DataFrame, stage: Callable[[DataFrame], DataFrame], added: tuple[str, ...]) -> DataFrame:
+    """``docs`` after ``stage``; columns of ``docs`` named like the ones that it ``added`` keep their values."""
+    aside = {c: f"own {c}" for c in docs.columns if c.lower() in added}
+    return stage(docs.withColumnsRenamed(aside)).select([F.col(f"`{aside.get(c, c)}`").alias(c) for c in docs.columns])
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = fit_quality_model(docs, read(spark, tables_dir, "labels"))
-    return score_quality(docs, model).where(F.col("score") >= THRESHOLD).select(docs.columns)
+    return beside_own_columns(docs, lambda d: score_quality(d, model).where(F.col("score") >= THRESHOLD), ("score",))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the lines that others repeat; one may be left with an empty text."""
-    kept = drop_repeated_lines(docs)
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    kept = beside_own_columns(docs, drop_repeated_lines, ("n_lines", "n_dropped"))
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
