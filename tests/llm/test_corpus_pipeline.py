@@ -22,6 +22,13 @@ def test_each_stage_takes_odd_rows(spark, odd_documents, no_documents, tables, v
             out.write.format("noop").mode("overwrite").save()
 
 
+def test_columns_named_like_added_ones_keep_their_values(spark, odd_documents, tables):
+    docs = odd_documents.selectExpr("*", "cast(doc_id as string) N_lines", "-1 n_dropped")
+    for stage in (corpus_pipeline.keep_good_text, corpus_pipeline.drop_shared_lines):
+        rows = stage(spark, docs, tables).collect()
+        assert rows and all((r.score, r.N_lines, r.n_dropped) == (0.25, None if r.doc_id is None else str(r.doc_id), -1) for r in rows)
+
+
 def test_run_packs_what_the_filters_keep(spark, tables, vocabulary):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     ids = {r.doc_id for r in corpus_pipeline.run(spark, tables).select("doc_id").distinct().collect()}
