@@ -161,3 +161,21 @@ def test_ar1_search_has_no_bound_short_of_one():
     best = _ar1_direct_negll(r, None, phi)[0]
     assert 0.9994 < phi < 1
     assert all(best <= _ar1_direct_negll(r, None, 1 - (1 - phi) * f)[0] + 1e-6 for f in (0.25, 0.8, 1.25, 4))
+
+
+def test_small_solves_are_spread_over_tasks_after_a_join(spark):
+    keys = ["symbol", "mode", "train_len"]
+    rows = spark.range(400).selectExpr("concat('S', id) symbol", "'D' mode", "id train_len")
+    joined = rows.hint("merge").join(rows.where("train_len % 2 = 0"), keys)
+    tasks = ln._spread(joined).selectExpr("spark_partition_id() part").distinct().count()
+    assert tasks > 1
+
+
+def test_stacked_fits_equal_single_ones():
+    rng = np.random.default_rng(7)
+    stack = np.array([_gram(rng.normal(size=(60, 5)), rng.normal(size=60)) for _ in range(9)])
+    for fit, penalty in ((ln._ridge, (0.5,)), (ln._enet, (0.05, 0.9)), (ln._enet, (0.02, 1.0))):
+        b0, w = fit(stack, *penalty)
+        for i, gram in enumerate(stack):
+            one = fit(gram, *penalty)
+            assert np.allclose(b0[i], one[0], atol=1e-12) and np.allclose(w[i], one[1], atol=1e-12)
