@@ -7,6 +7,7 @@ import numpy as np
 
 from pricelens.functions import garch as gm
 from pricelens.operators import linear as ln
+from pricelens.session import spread
 
 
 def _gram(X, y):
@@ -167,7 +168,7 @@ def test_small_solves_are_spread_over_tasks_after_a_join(spark):
     keys = ["symbol", "mode", "train_len"]
     rows = spark.range(400).selectExpr("concat('S', id) symbol", "'D' mode", "id train_len")
     joined = rows.hint("merge").join(rows.where("train_len % 2 = 0"), keys)
-    tasks = ln._spread(joined).selectExpr("spark_partition_id() part").distinct().count()
+    tasks = spread(joined, *keys).selectExpr("spark_partition_id() part").distinct().count()
     assert tasks > 1
 
 

@@ -1,8 +1,10 @@
 """Scenario and forecast operators against brute force on small rows built here."""
 
 import datetime as dt
+import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from pricelens.functions.numeric import keyed_normal
@@ -57,3 +59,22 @@ def test_asof_volatility_takes_latest_on_or_before(spark):
         "run_id string, date date, vol_annual_pct double")
     got = {r.step: r.vol_annual_pct for r in rk.asof_volatility(steps, vol).collect()}
     assert got == {1: 10.0, 2: 30.0, 3: None}
+
+
+def test_scenario_prices_equal_a_loop_and_are_not_shuffled(spark):
+    champ = spark.createDataFrame([("r", "S", 1, k, 0.01 * k, 50.0) for k in (1, 2, 3)], "run_id string, symbol string, horizon_id long, step int, log_return double, last_price double")
+    shocks = spark.createDataFrame([("r", 1, 0.02), ("r", 2, None), ("r", 3, 0.05)], "run_id string, step int, shock_sd double")
+    runs = spark.createDataFrame([("r", 4, 9)], "run_id string, num_sims int, seed long")
+    prices = rk.scenario_prices(champ, shocks, runs)
+    got = {(x.scenario, x.step): x.price for x in rk.price_scenarios(prices).collect()}
+    keys = spark.range(4).select(F.col("id").cast("int").alias("s"), F.explode(F.sequence(F.lit(1), F.lit(3))).alias("k"))
+    z = {(x.s, x.k): x.z for x in keys.select("s", "k", keyed_normal(F.lit(9).cast("long"), F.lit("S"), F.lit(1).cast("long"), "s", "k").alias("z")).collect()}
+    for s in range(4):
+        first, third = 0.01 + 0.02 * z[s, 1], 0.03 + 0.05 * z[s, 3]
+        assert [got[s, k] for k in (1, 2, 3)] == pytest.approx([50 * math.exp(x) for x in (first, first, first + third)])
+    q = {x.step: x for x in rk.scenario_percentiles(prices).collect()}
+    for k in (1, 2, 3):
+        want = np.percentile([got[s, k] for s in range(4)], [10, 50, 90])
+        assert (q[k].p10, q[k].p50, q[k].p90) == pytest.approx(tuple(want))
+    plan = rk.price_scenarios(prices)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan
