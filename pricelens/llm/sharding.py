@@ -9,7 +9,7 @@ the shards' column ranges lets readers skip most of them.
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterable
 
@@ -23,8 +23,8 @@ from .storage import scratch_folder, shuffle_partitions, stored
 BITS = 5
 #: All dimensions together; from four on, each gets fewer bits.
 CELL_BITS = 16
-#: Rows from which cuts between values are taken.
-SAMPLE = 1 << 14
+#: The low bits of Spark's increasing ids count a partition's rows.
+ROW_BITS = 33
 
 
 def hilbert_index(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -51,15 +51,24 @@ def hilbert_index(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
     return index
 
 
-def typical_rows(df: DataFrame, rows: int) -> DataFrame:
-    """About SAMPLE of the table's ``rows`` rows, chosen by their keys' hash."""
-    return df.where(F.pmod(F.xxhash64("doc_id", "copy"), F.lit(-(-rows // SAMPLE) or 1)) == 0)
+def quantiles(df: DataFrame, column: str, parts: int) -> list:
+    """The distinct values that cut all rows, in Spark's order of whole values, into equal parts.
 
-
-def quantiles(df: DataFrame, columns: list[str], parts: int) -> list[list]:
-    """For each column the distinct values that cut its rows, in Spark's order of whole values, into about equal parts."""
-    ordered = df.agg(*[F.sort_array(F.collect_list(F.struct(F.col(c).alias("value")))).alias(c) for c in columns]).first()
-    return [list(dict.fromkeys(values[len(values) * i // parts].value for i in range(1, parts))) if values else [] for values in ordered]
+    ``df`` also has the keys copy and doc_id, which part the rows of a frequent value among tasks.
+    """
+    order = ["value", "copy", "doc_id"]
+    ranged = (df.select(F.col(column).alias("value"), "copy", "doc_id").repartitionByRange(shuffle_partitions(df.sparkSession), *order).sortWithinPartitions(*order)
+              .select("value", F.monotonically_increasing_id().alias("id")))
+    ordered = stored(ranged, "order").select("value", F.shiftright("id", ROW_BITS).alias("part"), F.col("id").bitwiseAND(F.lit((1 << ROW_BITS) - 1)).alias("row"))
+    counts = sorted(ordered.groupBy("part").count().collect())  # a row per task
+    ends = np.cumsum([0] + [r["count"] for r in counts]).tolist()
+    ranks = sorted({ends[-1] * i // parts for i in range(1, parts)}) if counts else []
+    wanted: dict[int, list[int]] = defaultdict(list)
+    for rank in ranks:
+        i = bisect_right(ends, rank) - 1
+        wanted[counts[i].part].append(rank - ends[i])
+    places = df.sparkSession.createDataFrame([(part, row) for part, rows in wanted.items() for row in rows], "part long, row long")
+    return list(dict.fromkeys(r.value for r in ordered.join(F.broadcast(places), ["part", "row"]).orderBy("part", "row").collect()))
 
 
 def cell(value: Column, cuts: list) -> Column:
@@ -102,7 +111,7 @@ def shard_documents(docs: DataFrame, dimensions: tuple[str, ...] = ("source", "l
     keys = [F.xxhash64("text").alias("copy"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)).alias("doc_id")]
     metadata = stored(docs.select(*keys, *[F.col(d).alias(c) for c, d in zip(columns, dimensions)]), "metadata")
     total = metadata.count()
-    cuts = quantiles(typical_rows(metadata, total), columns, 1 << bits)
+    cuts = [quantiles(metadata, c, 1 << bits) for c in columns]
 
     def cell_number(values: Iterable[str]) -> Column:
         return sum((F.shiftleft(cell(F.col(v), c), bits * i) for i, (v, c) in enumerate(zip(values, cuts))), F.lit(0)).alias("cell")
@@ -113,8 +122,8 @@ def shard_documents(docs: DataFrame, dimensions: tuple[str, ...] = ("source", "l
     positions = F.broadcast(spark.createDataFrame(pa.table({"cell": pa.array(cells, pa.int32()), "curve": pa.array(curve, pa.int64())})))
 
     # Ranges of the order, one per task. A cell's rows begin in range ``first``; bounds within the cell part them further.
-    sample = typical_rows(numbered, total).join(positions, "cell").select(F.struct("curve", "copy", "doc_id").alias("key"))
-    bounds = [tuple(b) for b in quantiles(sample, ["key"], tasks)[0]]
+    keyed = numbered.join(positions, "cell").select("copy", "doc_id", F.struct("curve", "copy", "doc_id").alias("key"))
+    bounds = [tuple(b) for b in quantiles(keyed, "key", tasks)]
     inner = defaultdict(list)
     for c, copy, doc_id in bounds:
         inner[c].append({"copy": copy, "doc_id": doc_id})
@@ -127,7 +136,7 @@ def shard_documents(docs: DataFrame, dimensions: tuple[str, ...] = ("source", "l
 
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), *keys, cell_number(dimensions))
     ordered = (whole.join(places, "cell").select("doc", "curve", "copy", "doc_id", part).repartitionById(tasks, F.col("part"))
-               .sortWithinPartitions("curve", "copy", "doc_id").withColumn("row", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
+               .sortWithinPartitions("curve", "copy", "doc_id").withColumn("row", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << ROW_BITS) - 1))))
     ranked = ordered.withColumn("rank", F.col("row") + F.get(F.lit(ahead), F.col("part")))
     rows = max(total, 1)
     shard, slot, curve_at = (free_name(n, docs.columns) for n in ("shard", "slot", "curve"))

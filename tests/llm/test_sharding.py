@@ -7,7 +7,7 @@ from itertools import product
 
 import numpy as np
 
-from pricelens.llm.sharding import hilbert_index, shard_documents
+from pricelens.llm.sharding import hilbert_index, quantiles, shard_documents
 
 
 def test_curve_visits_every_cell_in_single_steps():
@@ -54,3 +54,11 @@ def test_columns_named_like_added_ones_stay(spark):
     assert {(r.shard, r.slot) for r in rows} == {(s, k) for s, n in Counter(r.shard for r in rows).items() for k in range(n)} and len(rows) == 90
     assert sorted(spark.read.parquet(folder + "/rows").select(docs.columns).collect()) == sorted(docs.collect())
     assert spark.read.parquet(folder + "/ranges").where("shard between 0 and 39").count() == 40
+
+
+def test_cuts_come_from_every_row(spark):
+    values = [None] * 300 + [i * i % 7919 for i in range(39_700)]
+    rows = spark.range(len(values)).selectExpr("id doc_id", "xxhash64(id) copy", "if(id < 300, null, pmod((id - 300) * (id - 300), 7919)) value")
+    ordered = sorted(values, key=lambda v: (v is not None, v))
+    assert quantiles(rows, "value", 200) == list(dict.fromkeys(ordered[len(ordered) * i // 200] for i in range(1, 200)))
+    assert quantiles(rows.limit(0), "value", 8) == []
