@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pricelens.operators import arima as ar
 
@@ -82,3 +83,10 @@ def test_forecasts_equal_a_loop(fitted):
 def test_constant_series_stay_constant(fitted):
     fit = fitted[4]["FLAT", "final"]
     assert (fit.p, fit.d, fit.q, fit.mean) == (0, 0, 0, 0.25)
+
+
+def test_forecasts_are_dealt_over_tasks(fitted):
+    """A join leaves these few rows in one partition, where the walks over all series would run one after another."""
+    _, features, st, fits, _ = fitted
+    forecasts = ar.arima_forecast(fits.coalesce(1), features, st)
+    assert forecasts.select(F.spark_partition_id().alias("part")).distinct().count() > 1

@@ -180,3 +180,14 @@ def test_stacked_fits_equal_single_ones():
         for i, gram in enumerate(stack):
             one = fit(gram, *penalty)
             assert np.allclose(b0[i], one[0], atol=1e-12) and np.allclose(w[i], one[1], atol=1e-12)
+
+
+def test_recursive_forecasts_are_dealt_over_tasks(spark):
+    """A join leaves these few rows in one partition, where all recursions would run one after another."""
+    features = spark.range(6).selectExpr("'A' symbol", "'D' mode", "int(id) pos", "id / 10D log_return", *[f"0D {c}" for c in ln.FEATURES])
+    st = spark.range(40).selectExpr("'A' symbol", "'D' mode", "id horizon_id", "'final' stage", "3 H", "6L train_len")
+    fits = spark.range(40).selectExpr("'A' symbol", "id horizon_id", "'final' stage", "'ridge' model", "0.1D intercept",
+                                      "array(0.5D, 0D, 0D, 0D, 0D, 0D, 0D, 0D, 0D) coef_full")
+    forecasts = ln.linear_forecast(fits.coalesce(1), features, st)
+    assert [round(r.log_return, 9) for r in forecasts.where("horizon_id = 7").orderBy("step").collect()] == [0.35, 0.275, 0.2375]
+    assert forecasts.selectExpr("spark_partition_id() part").distinct().count() > 1
