@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import nan_to_null
 from ..session import path_exists, scratch_path
-from .bars import _trading_date
+from .bars import trading_date
 
 _NAME = r"daily_cache_(.+)\.csv$"
 _FIELDS = {"open": "Open", "high": "High", "low": "Low", "close": "Close",
@@ -46,7 +46,7 @@ def _bars_of_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
         return F.when(at > 0, F.get("cells", (at - 1).cast("int")))
 
     values = [nan_to_null(F.trim(cell(name)).try_cast("double")).alias(field) for field, name in _FIELDS.items() if field != "volume"]
-    return (rows.select(*keep, _trading_date(cell("Date")).alias("date"), *values, F.trim(cell("Volume")).try_cast("long").alias("volume"))
+    return (rows.select(*keep, trading_date(cell("Date")).alias("date"), *values, F.trim(cell("Volume")).try_cast("long").alias("volume"))
             .where("date is not null"))
 
 
