@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricelens.functions.numeric import keyed_normal
+from pricelens.functions.numeric import keyed_normal, keyed_normal_np
 from pricelens.operators import backtest as bt
 from pricelens.operators import risk as rk
 
@@ -23,6 +23,18 @@ def test_keyed_draws_ignore_partitioning(spark):
     assert abs(z.mean()) < 0.05 and abs(z.std() - 1) < 0.05
 
 
+def test_draws_in_tasks_equal_those_of_columns(spark):
+    rows = spark.range(3000).select((F.col("id") * 7919 - 5).alias("seed"), F.concat(F.lit("Ü^"), "id").alias("symbol"), (F.col("id") % 41 - 1).cast("int").alias("a"), (F.col("id") * 70001).cast("int").alias("b"))
+    got = rows.select("a", "b", F.xxhash64("seed", "symbol").alias("key"), keyed_normal(*map(F.col, ("seed", "symbol", "a", "b"))).alias("z")).toPandas()
+    assert np.allclose(keyed_normal_np(got["key"].to_numpy(), got["a"].to_numpy(), got["b"].to_numpy()), got["z"], rtol=1e-12, atol=1e-15)
+
+
+def test_shocks_are_drawn_inside_tasks(spark):
+    champ = spark.createDataFrame([("r", "S", 1, 1, 0.01, 50.0)], "run_id string, symbol string, horizon_id long, step int, log_return double, last_price double")
+    prices = rk.scenario_prices(champ, spark.createDataFrame([("r", 1, 0.02)], "run_id string, step int, shock_sd double"), spark.createDataFrame([("r", 4, 9)], "run_id string, num_sims int, seed long"))
+    assert "transform(" not in prices._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_scenario_percentiles_match_numpy(spark):
     rng = np.random.default_rng(0)
     rows = [("r1", "S", 1, s, k, float(v)) for k in (1, 2) for s, v in enumerate(rng.normal(100, 5, 501))]
