@@ -35,6 +35,15 @@ def test_shocks_are_drawn_inside_tasks(spark):
     assert "transform(" not in prices._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_a_last_price_of_zero_has_no_percentages(spark):
+    day = dt.date(2024, 1, 1)
+    forecast = spark.createDataFrame([(s, s, 1, 1, "ok", p, p, p, 2 * p, 9.0) for s, p in (("Z", 0.0), ("S", 5.0))],
+                                     "run_id string, symbol string, horizon_id long, step int, status string, price double, p10 double, p50 double, p90 double, vol_annual_pct double")
+    daily = spark.createDataFrame([("Z", day, 0.0), ("S", day, 4.0)], "symbol string, date date, price double")
+    got = {r.symbol: (r.price_change, r.price_change_pct, r.expected_return_pct, r.risk_level) for r in rk.risk_summary(forecast, daily).collect()}
+    assert got == {"Z": (0.0, None, None, None), "S": (1.0, 25.0, 25.0, "HIGH")}
+
+
 def test_scenario_percentiles_match_numpy(spark):
     rng = np.random.default_rng(0)
     rows = [("r1", "S", 1, s, k, float(v)) for k in (1, 2) for s, v in enumerate(rng.normal(100, 5, 501))]
