@@ -1,15 +1,18 @@
 """Bar-feed jobs against their DuckDB reference SQL, on sf0.01 and the odd tables."""
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from pricelens.plans import context
 from pricelens.plans import data_jobs as dj
 from pricelens.plans import data_sql as q
 from pricelens.plans.context import Tables
 from pricelens.sources import bars as sb
+from pricelens.sources.tables import BAR_SNAPSHOTS, PRICE_BARS
 from tests.conftest import data_root
 from tests.oracle import check
 
@@ -59,3 +62,17 @@ def test_stored_bars_and_quarantine_hold_every_line(spark):
     bad = spark.read.parquet(f"{root}/quarantine")
     assert bars.count() + bad.count() == lines.distinct().count() and bad.count() >= 1
     assert {r.symbol for r in bars.select("symbol").distinct().collect()} == {r.symbol for r in t.bars.select("symbol").distinct().collect()}
+
+
+def test_large_feeds_are_dealt_over_more_partitions(spark, monkeypatch):
+    # Made-up feed: 60 symbols with one delivery of 20 days each.
+    folder = tempfile.mkdtemp(prefix="feed-")
+    days = [f"2024-01-{d:02d}" for d in range(1, 21)]
+    spark.createDataFrame([(i, f"S{i}", d, 1.0, 1.0, 1.0, 2.0 + k, 2.0 + k, k) for i in range(60) for k, d in enumerate(days)], PRICE_BARS).write.parquet(f"{folder}/price_bars.parquet")
+    spark.createDataFrame([(i, f"S{i}", dt.datetime(2025, 1, 1), None, None, None, True, True, 20, "ok", None) for i in range(60)], BAR_SNAPSHOTS).write.parquet(f"{folder}/bar_snapshots.parquet")
+    few = Tables(spark, folder).features
+    monkeypatch.setattr(context, "LINES_TOGETHER", 30)
+    t = Tables(spark, folder)
+    many = t.features
+    assert t.parts == 40 == t.daily.rdd.getNumPartitions() == many.rdd.getNumPartitions()
+    assert sorted(map(tuple, many.collect())) == sorted(map(tuple, few.collect())) != []
