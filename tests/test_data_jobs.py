@@ -76,3 +76,21 @@ def test_large_feeds_are_dealt_over_more_partitions(spark, monkeypatch):
     many = t.features
     assert t.parts == 40 == t.daily.rdd.getNumPartitions() == many.rdd.getNumPartitions()
     assert sorted(map(tuple, many.collect())) == sorted(map(tuple, few.collect())) != []
+
+
+def test_merges_keep_the_newest_bars_in_few_files(spark):
+    # Made-up bars of 200 symbols; the second merge brings a newer delivery of one and an older one of another.
+    schema = ("symbol string, date date, snapshot_id long, fetched_at timestamp_ntz, open double, high double, low double, close double, adj_close double, "
+              "price double, volume long, has_adj_close boolean, has_volume boolean")
+
+    def bars(symbol, snapshot_id, day):
+        return [(symbol, dt.date(2024, 1, d), snapshot_id, dt.datetime(2025, 1, day), *[float(snapshot_id)] * 6, 1, True, True) for d in (1, 2)]
+
+    root = tempfile.mkdtemp(prefix="merged-")
+    first = [r for i in range(200) for r in bars(f"{i:03d}", i, 5)]
+    sb.merge_current_bars(spark, spark.createDataFrame(first, schema), root)
+    newer = bars("007", 900, 6)
+    winners = sb.merge_current_bars(spark, spark.createDataFrame(newer + bars("008", 901, 4), schema), root)
+    assert {r.symbol: r.snapshot_id for r in winners.collect()} == {f"{i:03d}": i for i in range(200)} | {"007": 900}
+    assert sorted(map(tuple, sb.stored_bars(spark, root).collect())) == sorted([r for r in first if r[0] != "007"] + newer)
+    assert sum(f.endswith(".parquet") for _, _, files in os.walk(root) for f in files) < 100
