@@ -6,6 +6,7 @@ import math
 import numpy as np
 import pytest
 
+from pricelens.operators import linear as ln
 from pricelens.operators import track_record as tr
 
 
@@ -37,6 +38,14 @@ def test_rolling_origins_score_early_prices(spark):
         assert row.selected == (None if j == max(lengths) else m == min(older, key=older.get, default="random_walk"))
 
 
+def test_series_without_origins_have_no_sums(spark):
+    rows = [(symbol, "D", i, 0.01 * (i % 7), *[0.1 * i] * 4) for symbol, n in (("LONG", 60), ("SHORT", 8)) for i in range(n)]
+    features = spark.createDataFrame(rows, "symbol string, mode string, pos int, log_return double, volume_norm double, momentum_5 double, momentum_10 double, hist_vol double")
+    origins = tr.rolling_origins(spark.createDataFrame([("LONG", 1, "D", 5, 60), ("SHORT", 1, "D", 5, 8)], "symbol string, horizon_id long, mode string, H int, N long"))
+    lengths = [(r.symbol, r.train_len) for r in ln.training_sums(features, origins).collect()]
+    assert sorted(lengths) == [("LONG", n) for n in range(30, 60, 5)]
+
+
 def test_league_table_by_hand(spark):
     rows = [("A", "random_walk", 2.0, "baseline"), ("A", "ridge", 1.0, "selected"), ("A", "lasso", 1.0, "candidate"), ("B", "random_walk", 1.0, "selected"), ("B", "ridge", 1.5, "candidate"),
             ("C", "ridge", 4.0, "selected"), ("D", "random_walk", 0.0, "selected"), ("D", "ridge", 0.0, "candidate"), ("E", "ridge", float("nan"), "selected")]
