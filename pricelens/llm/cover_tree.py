@@ -7,12 +7,12 @@ and covering radius then bound the inner products of everything below it.
 
 from __future__ import annotations
 
-import heapq
-
 import numpy as np
 
 FAN_OUT = 16
 LEAF_ROWS = 256
+#: Rows that a search reads together at most.
+MOST_ROWS = 1 << 13
 
 
 class CoverTree:
@@ -64,53 +64,72 @@ class CoverTree:
                     open_nodes.append(child)
         self.vectors, self.ids, self.labels = vectors[order], ids[order], labels[order]
         self.centres = np.array(centres).reshape(len(centres), points.shape[1])
-        self.radius = np.array(self.radius)
+        self.radius, self.low, self.high = np.array(self.radius), np.array(self.low, int), np.array(self.high, int)
+        self.leaves = np.array([at for at, below in enumerate(self.children) if not below], int)
+
+    def bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Least and greatest inner product of each query (a row) with what each leaf (a column) can hold."""
+        both = np.einsum("ij,ij->i", queries, queries)[:, None] + self.longest
+        distance = np.sqrt(np.maximum(both - 2 * (queries @ self.centres[self.leaves, :-1].T), 0))
+        radius, slack = self.radius[self.leaves], 1e-9 * both + 1e-6  # rounding never hides a row
+        return (both - (distance + radius) ** 2) / 2 - slack, (both - np.maximum(distance - radius, 0) ** 2) / 2 + slack
 
-    def bounds(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Least and greatest inner product with ``query`` that each node can hold."""
-        both = query @ query + self.longest
-        distance = np.sqrt(np.maximum(both - 2 * (self.centres[:, :-1] @ query), 0))
-        slack = 1e-9 * both + 1e-6  # rounding never hides a row
-        return (both - (distance + self.radius) ** 2) / 2 - slack, (both - np.maximum(distance - self.radius, 0) ** 2) / 2 + slack
+    def nearest(self, queries: np.ndarray) -> np.ndarray:
+        """The queries' numbers, those closest to the same leaf together."""
+        return np.argsort(self.bounds(queries)[1].argmax(axis=1), kind="stable") if len(self.leaves) else np.arange(0)
 
     def search(self, query: np.ndarray, windows: list[tuple[float, float]], count: int, wanted) -> list[list[tuple[int, int]]]:
         """Per window, the first ``count`` (score, id) with low <= score <= high, higher scores and then smaller ids first.
 
-        ``wanted`` takes ids and labels and tells which rows count. Nodes are
-        visited from the highest possible score down, so a window is done when
-        no open node can improve it.
+        ``wanted`` takes ids and labels and tells which rows count.
         """
-        least, most = self.bounds(query)
-        scores: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
-        def leaf(at: int) -> tuple[np.ndarray, np.ndarray]:
-            if at not in scores:
-                rows = slice(self.low[at], self.high[at])
-                keep = wanted(self.ids[rows], self.labels[rows])
-                scores[at] = (self.vectors[rows] @ query)[keep], self.ids[rows][keep]
-            return scores[at]
-
-        found = []
-        for low, high in windows:
-            best_score, best_id = np.zeros(0), np.zeros(0, np.int64)
-            queue = [(-min(most[0], high), 0)] if len(self.centres) else []
-            while queue:
-                bound, at = heapq.heappop(queue)
-                if len(best_id) == count and -bound < best_score[-1]:
-                    break
-                if most[at] < low or least[at] > high:
-                    continue
-                if self.children[at]:
-                    for child in self.children[at]:
-                        heapq.heappush(queue, (-min(most[child], high), child))
-                    continue
-                score, ids = leaf(at)
-                inside = (score >= low) & (score <= high)
-                if len(best_id) == count:
-                    inside &= score >= best_score[-1]
-                if inside.any():
-                    best_score, best_id = np.append(best_score, score[inside]), np.append(best_id, ids[inside])
-                    first = np.lexsort((best_id, -best_score))[:count]
-                    best_score, best_id = best_score[first], best_id[first]
-            found.append([(int(s), int(i)) for s, i in zip(best_score, best_id)])
+        found = [[] for _ in windows]
+        for _, window, score, number in zip(*self.search_all(query[None], np.array([windows], float), count, wanted)):
+            found[window].append((int(score), int(number)))
         return found
+
+    def search_all(self, queries: np.ndarray, windows: np.ndarray, count: int, wanted) -> tuple[np.ndarray, ...]:
+        """The same for several queries at once: query, window, score and id of what each finds, in order.
+
+        ``windows[query, window]`` is (low, high), and ``wanted`` may answer with
+        one row per query. Leaves are read from the highest possible score down,
+        each time as many rows as before; one that can improve no query's
+        window is skipped. Queries that lie close together skip more.
+        """
+        low, high = windows[..., 0], windows[..., 1]
+        least, most = self.bounds(queries)
+        first = np.minimum(most[:, None], high[:, :, None]).max(axis=(0, 1), initial=-np.inf)
+        waiting = np.argsort(-first, kind="stable")
+        sizes = self.high[self.leaves] - self.low[self.leaves]
+        # Of each query's windows: the lowest score that still counts, and the id that it must come before.
+        floor, before = low.copy(), np.full(low.shape, np.iinfo(np.int64).max)
+        best = np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)
+        together = LEAF_ROWS
+        while len(waiting):
+            useful = np.zeros(len(waiting), bool)
+            for w in range(low.shape[1]):
+                useful |= ((most[:, waiting] >= floor[:, w, None]) & (least[:, waiting] <= high[:, w, None])).any(axis=0)
+            waiting = waiting[useful]
+            taken = np.searchsorted(np.cumsum(sizes[waiting]), together) + 1
+            leaves, waiting, together = self.leaves[waiting[:taken]], waiting[taken:], min(2 * together, MOST_ROWS)
+            if not len(leaves):
+                break
+            rows = np.concatenate([np.arange(self.low[x], self.high[x]) for x in leaves])
+            ids = self.ids[rows]
+            scores = np.where(wanted(ids, self.labels[rows]), queries @ self.vectors[rows].T, np.nan)
+            slots, found, numbers = [best[0]], [best[1]], [best[2]]
+            for w in range(low.shape[1]):
+                query, at = np.nonzero((scores >= floor[:, w, None]) & (scores <= high[:, w, None]))
+                score, number = scores[query, at], ids[at]
+                keep = (score > floor[query, w]) | (number < before[query, w])
+                slots.append(query[keep] * low.shape[1] + w)
+                found.append(score[keep])
+                numbers.append(number[keep])
+            slot, score, number = map(np.concatenate, (slots, found, numbers))
+            order = np.lexsort((number, -score, slot))
+            slot, score, number = slot[order], score[order], number[order]
+            place = np.arange(len(slot)) - np.searchsorted(slot, slot)
+            last = place == count - 1
+            floor.flat[slot[last]], before.flat[slot[last]] = score[last], number[last]
+            best = tuple(x[place < count] for x in (slot, score, number))
+        return best[0] // max(low.shape[1], 1), best[0] % max(low.shape[1], 1), best[1], best[2]

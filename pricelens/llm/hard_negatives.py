@@ -21,6 +21,10 @@ from .storage import shuffle_partitions, stored
 SCALE = 256
 #: Candidates of a tree; a cell with more rows holds several.
 TREE_ROWS = 1 << 15
+#: Candidates that are worth a cell of their own: each answers every query.
+CELL_ROWS = 1 << 12
+#: Queries that search a tree together.
+QUERIES_TOGETHER = 128
 _FOUND = "query long, part int, score long, vec_id long"
 
 
@@ -73,19 +77,26 @@ def _search_cell(count: int, same_label: bool):
 
 
 def _answers(queries: pa.RecordBatch, trees: list[CoverTree], count: int, same_label: bool) -> pa.RecordBatch:
-    found = []
-    vectors = _matrix(queries.column("vector"))
-    for vector, number, own_id, own_label, windows in zip(vectors, *(queries.column(c).to_pylist() for c in ("query", "vec_id", "label", "windows"))):
-        def wanted(ids, labels):
-            return (labels == own_label) & (ids != own_id) if same_label else labels != own_label
-        for tree in trees:
-            width = tree.vectors.shape[1]
-            query = np.zeros(width)
-            query[:len(vector)] = vector[:width]
-            for part, rows in enumerate(tree.search(query, [(w["low"], w["high"]) for w in windows], count, wanted)):
-                found += [(number, part, score, vec_id) for score, vec_id in rows]
-    columns = list(zip(*found)) or [()] * 4
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64()))], ["query", "part", "score", "vec_id"])
+    number, own_id, own_label = (queries.column(c).to_numpy() for c in ("query", "vec_id", "label"))
+    asked = queries.column("windows").to_pylist()
+    windows = np.tile([np.inf, -np.inf], (len(asked), max(map(len, asked)), 1))  # where a query has fewer: nothing fits
+    for row, own in zip(windows, asked):
+        row[:len(own)] = [(w["low"], w["high"]) for w in own]
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0), np.zeros(0, np.int64))]
+    for tree in trees:
+        width = tree.vectors.shape[1]
+        vectors = _matrix(queries.column("vector"), width)[:, :width]
+        near = tree.nearest(vectors)
+        for start in range(0, len(near), QUERIES_TOGETHER):
+            rows = near[start:start + QUERIES_TOGETHER]
+
+            def wanted(ids, labels):
+                same = labels == own_label[rows, None]
+                return same & (ids != own_id[rows, None]) if same_label else ~same
+            query, part, score, vec_id = tree.search_all(vectors[rows], windows[rows], count, wanted)
+            found.append((number[rows][query], part, score, vec_id))
+    columns = map(np.concatenate, zip(*found))
+    return pa.RecordBatch.from_arrays([pa.array(c.astype(t)) for c, t in zip(columns, ("int64", "int32", "int64", "int64"))], ["query", "part", "score", "vec_id"])
 
 
 def first_by_score(candidates: DataFrame, queries: DataFrame, count: int, same_label: bool) -> DataFrame:
@@ -95,11 +106,11 @@ def first_by_score(candidates: DataFrame, queries: DataFrame, count: int, same_l
     high) with both ends inside; ``part`` is a window's place in it. Every
     query goes to every cell, in rows of one vector each.
     """
-    cells = shuffle_partitions(candidates.sparkSession)
+    cells = max(1, min(shuffle_partitions(candidates.sparkSession), candidates.count() // CELL_ROWS))
     placed = candidates.select(F.pmod(F.xxhash64("vec_id"), F.lit(cells)).cast("int").alias("cell"), F.lit(None).cast("long").alias("query"),
                                "vec_id", "label", "vector", F.lit(None).cast("array<struct<low:double,high:double>>").alias("windows"))
     asked = queries.select(F.explode(F.sequence(F.lit(0), F.lit(cells - 1))).alias("cell"), "query", "vec_id", "label", "vector", "windows")
-    answers = (placed.union(asked).repartition(cells, "cell").sortWithinPartitions("cell", F.col("query").asc_nulls_first())
+    answers = (placed.union(asked).repartitionById(cells, F.col("cell")).sortWithinPartitions("cell", F.col("query").asc_nulls_first())
                .mapInArrow(_search_cell(count, same_label), _FOUND))
     order = Window.partitionBy("query", "part").orderBy(F.desc("score"), "vec_id")
     return answers.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)

@@ -65,3 +65,21 @@ def test_tight_groups_are_skipped():
     looked_at = []
     tree.search(groups[0], [(-math.inf, math.inf)], 5, lambda ids, _: looked_at.append(len(ids)) or ids >= 0)
     assert sum(looked_at) < 1500
+
+
+def test_queries_together_read_few_blocks():
+    """600 queries against 20 groups and many copies: the same rows as a scan, in a handful of steps."""
+    rng = np.random.default_rng(2)
+    vectors = np.repeat(rng.integers(-90, 90, (20, 16)), 300, axis=0) + rng.integers(0, 2, (6000, 16)) * (np.arange(6000) % 3 > 0)[:, None]
+    ids, steps = rng.permutation(6000), []
+    tree = cover_tree.CoverTree(vectors.astype(float), ids, np.zeros(6000, int))
+    queries = vectors[::10].astype(float)
+    windows = np.tile([[-math.inf, math.inf], [0.0, 9000.0]], (600, 1, 1))
+    found = {}
+    for query, window, score, number in zip(*tree.search_all(queries, windows, 4, lambda i, _: steps.append(len(i)) or i >= 0)):
+        found.setdefault((query, window), []).append((-score, number))
+    for k in range(0, 600, 7):
+        scores = vectors @ queries[k]
+        for w, (low, high) in enumerate(windows[k]):
+            assert found.get((k, w), []) == sorted((-s, i) for s, i in zip(scores, ids) if low <= s <= high)[:4]
+    assert len(steps) < 10
