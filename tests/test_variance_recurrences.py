@@ -53,3 +53,16 @@ def test_short_series_have_a_constant_variance(spark):
     assert got["B"].status == got["C"].status == "failed"
     grid = spark.createDataFrame([(1, 4)], "horizon_id long, invested_days int")
     assert [r.variance for r in vo.garch_variance_path(fit, pr, grid).collect()] == pytest.approx([6] * 4)
+
+
+def test_window_sums_equal_plain_sums(spark):
+    """One huge value early on leaves no trace in the windows after it."""
+    values = np.random.default_rng(8).normal(size=300)
+    values[5] = 1e12
+    rows = spark.createDataFrame([(s, i, float(x)) for s in ("A", "B") for i, x in enumerate(values[:300 if s == "A" else 9])], "symbol string, pos int, r double")
+    sizes = [1, 2, 7, 10, 21, 252]
+    for row in vo.sums_ahead(rows, {"r": F.col("r")}, sizes).collect():
+        own = values[:300 if row.symbol == "A" else 9]
+        for size in sizes:
+            want = own[row.pos:row.pos + size].sum() if row.pos + size <= len(own) else None
+            assert row[f"r_{size}"] == (want if want is None else pytest.approx(want, rel=1e-12, abs=1e-12))
