@@ -34,12 +34,13 @@ def _bars_of_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
     one read from its block at 0, however large files are split. Lines
     without a valid date are left out, and NaN becomes null.
     """
-    cells = F.from_csv("value", F.lit(_CELLS))
+    # Generated columns: taken from the parsed line itself, each cell would parse it again.
+    parsed, cells = F.inline(F.array(F.from_csv("value", F.lit(_CELLS)))), F.array(*[f"c{i}" for i in range(32)])
     lines = lines.where("value <> ''").withColumn("line", F.monotonically_increasing_id())
     headers = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "line").alias("value"))
-    names = F.transform(F.array(*[cells[f"c{i}"] for i in range(32)]), lambda c: F.lower(F.trim(c)))
-    headers = headers.select("file", names.alias("names"))
-    rows = lines.join(headers, "file").select(*keep, "names", F.array(*[cells[f"c{i}"] for i in range(32)]).alias("cells"))
+    names = F.transform(cells, lambda c: F.lower(F.trim(c)))
+    headers = headers.select("file", parsed).select("file", names.alias("names"))
+    rows = lines.join(headers, "file").select(*keep, "names", parsed).select(*keep, "names", cells.alias("cells"))
 
     def cell(name: str) -> Column:
         at = F.array_position("names", F.lit(name.lower()))

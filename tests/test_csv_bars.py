@@ -92,3 +92,10 @@ def test_each_file_is_read_by_its_own_header(spark):
     assert (got["AA"].adj_close, got["AA"].volume) == (1.4, 100)
     assert (got["BB"].adj_close, got["BB"].volume) == (None, 2000)
     assert (got["CC"].close, got["CC"].open, got["CC"].volume, str(got["CC"].date)) == (3.0, None, None, "2024-01-02")
+
+
+def test_a_line_is_parsed_once(spark, capsys):
+    folder = tempfile.mkdtemp(prefix="bars-") + "/files"
+    csv_bars.write_bar_files(spark.createDataFrame(delivery(1, "ONE", [1, 2]), FEED), folder)
+    csv_bars.read_bar_files(spark, folder).explain()
+    assert capsys.readouterr().out.count("from_csv") == 2  # headers and lines
